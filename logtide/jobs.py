@@ -21,6 +21,7 @@ from logtide.operators import archive as archive_ops
 from logtide.plans import daily, lake
 from logtide.session import shared_dir
 from logtide.sources import tables
+from logtide.streaming import ingest
 
 DEFAULT_DAY = "2024-11-29"
 DEFAULT_RANGE = ("2024-11-01", "2024-11-30")
@@ -270,3 +271,43 @@ def replace_days_in_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_gold_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_activity(replace_days_in_logs(spark, folder))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate landed files as a stream; returns the accumulated manifest."""
+    root = shared_dir(spark, "stream-ingest")
+    files = ingest.table_stream(spark, folder, tables.LANDED_FILES)
+    return ingest.run_file_ingest(spark, files, root)
+
+
+def event_triggered_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate files as their creation notices stream in."""
+    root = shared_dir(spark, "stream-events")
+    events = ingest.table_stream(spark, folder, tables.OBJECT_EVENTS)
+    return ingest.run_event_validation(spark, events, _landed(spark, folder), root)
+
+
+def object_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Current object state maintained from the notification stream."""
+    root = shared_dir(spark, "stream-state")
+    events = ingest.table_stream(spark, folder, tables.OBJECT_EVENTS)
+    return ingest.run_object_state(spark, events, root)
+
+
+def stream_normalize_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The log table kept current by the landed-file stream."""
+    root = shared_dir(spark, "stream-lake")
+    files = ingest.table_stream(spark, folder, tables.LANDED_FILES)
+    layout = ingest.run_lake_stream(spark, files, _landed(spark, folder), root)
+    return spark.read.schema(normalize.LOG_SCHEMA).parquet(layout.logs) \
+        .select(*normalize.LOG_COLUMNS)
+
+
+def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold rows kept current by the landed-file stream."""
+    root = shared_dir(spark, "stream-lake")
+    files = ingest.table_stream(spark, folder, tables.LANDED_FILES)
+    layout = ingest.run_lake_stream(spark, files, _landed(spark, folder), root)
+    return spark.read.parquet(layout.daily_activity).select(*metrics.GOLD_COLUMNS)

@@ -22,7 +22,8 @@ from logtide.session import shared_root
 BROADCAST_FILE_LIMIT = 200_000
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage."""
     shared_root(spark)
     return df.checkpoint(eager=True)
 
@@ -30,14 +31,14 @@ def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 def inspected_files(spark: SparkSession, landed: DataFrame,
                     landing_root: str = validate.LANDING_ROOT) -> DataFrame:
     """Per-file verdicts of every raw file, computed once and checkpointed."""
-    return _checkpointed(spark, validate.inspect_files(landed, landing_root))
+    return checkpointed(spark, validate.inspect_files(landed, landing_root))
 
 
 def build_manifest(spark: SparkSession, landed: DataFrame,
                    landing_root: str = validate.LANDING_ROOT) -> DataFrame:
     """The resolved manifest: every raw file with its final status."""
     inspected = inspected_files(spark, landed, landing_root)
-    return _checkpointed(spark, validate.resolve_manifest(inspected))
+    return checkpointed(spark, validate.resolve_manifest(inspected))
 
 
 def current_file_bytes(landed: DataFrame, manifest: DataFrame,
