@@ -6,7 +6,7 @@ whole-stage code generation and never call Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 event time accepted for access records: a calendar date, then an
@@ -32,12 +32,12 @@ def _zone_suffix(zone: Column) -> Column:
             .otherwise(zone))
 
 
-def parse_event_time(text: Column) -> Column:
-    """Parse an ISO 8601 access-log time; anything else is NULL.
+# A zone right after a time of day: 'Z' or a numeric offset.
+ZONED_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
-    A missing time of day is midnight, a missing zone is UTC, and an offset
-    is applied.  The result does not depend on the session time zone.
-    """
+
+def _canonical_event_time(text: Column) -> Column:
+    """Rebuild an accepted time as 'yyyy-MM-ddTHH:mm:ss[.f]+hh:mm' and cast it."""
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_EVENT_TIME, i)
 
@@ -50,7 +50,24 @@ def parse_event_time(text: Column) -> Column:
         F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
         _zone_suffix(part(6)),
     )
-    return F.when(text.rlike(ISO_EVENT_TIME), canonical.try_cast("timestamp"))
+    return canonical.try_cast("timestamp")
+
+
+def parse_event_time(text: Column) -> Column:
+    """Parse an ISO 8601 access-log time; anything else is NULL.
+
+    A missing time of day is midnight, a missing zone is UTC, and an offset
+    is applied.  The result does not depend on the session time zone.
+    After one regex gate, Spark's own timestamp cast does the work: zoned
+    text casts directly, zone-less text is read as UTC wall-clock time.
+    Only forms the cast does not take (a zone without seconds) fall back
+    to rebuilding the text field by field.
+    """
+    zoned = text.try_cast("timestamp")
+    utc_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(),
+                                  text.try_cast("timestamp_ntz")).cast("timestamp")
+    fast = F.when(text.rlike(ZONED_TIME), zoned).otherwise(utc_wall)
+    return F.when(text.rlike(ISO_EVENT_TIME), F.coalesce(fast, _canonical_event_time(text)))
 
 
 def parse_error_time(text: Column) -> Column:
@@ -65,8 +82,7 @@ def parse_status(text: Column) -> Column:
     anything else, or a value outside the int range, is NULL.
     """
     dec = text.try_cast("decimal(38,18)")
-    whole = dec.try_cast("decimal(38,0)")
-    return F.when(dec == whole, whole.try_cast("int"))
+    return F.when(dec % 1 == 0, dec.try_cast("int"))
 
 
 def trim_whitespace(text: Column) -> Column:
@@ -99,3 +115,19 @@ def landing_key(path: Column, root: str) -> Column:
 def url_decode_key(key: Column) -> Column:
     """Decode a notification key: '+' is a space and %XX are UTF-8 bytes."""
     return F.try_url_decode(key)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give per-file work at least one task per core.
+
+    A file table stored in a few large row groups scans as a few
+    partitions, and each task would then inflate and parse many whole files
+    alone.  When the scan yields fewer partitions than the session's
+    parallelism, rows (files) are spread by a hash of their path; a table
+    that already scans as enough partitions keeps its layout, so a large
+    lake never shuffles its raw bytes for this.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target, "path")
+    return files

@@ -101,69 +101,40 @@ def log_id(path: Column, pos: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def file_texts(files: DataFrame) -> DataFrame:
-    """Decode the bytes of current files.
+_XML_FIELDS = _XML_RECORD.elementType
+_RECORD = T.StructType([T.StructField("record", T.StringType()),
+                        T.StructField("e", _XML_FIELDS)])
 
-    ``files``: ``path, format, event_date, content``.  Returns ``path,
-    format, event_date, text``.  Only gzip files go through Python; the
-    others are decoded in the JVM (their bytes were checked as UTF-8).
-    """
-    ship_package(files.sparkSession)
-    gz = F.col("format") == "json_gzip"
-    text = F.when(gz, _inflate_udf(F.col("format"), F.when(gz, F.col("content")))) \
-        .otherwise(F.decode(F.col("content"), "UTF-8"))
-    return files.select("path", "format", "event_date", text.alias("text"))
 
+def file_records(files: DataFrame) -> DataFrame:
+    """One row per record of the given files, from a single pass over their bytes.
 
-def json_record_texts(texts: DataFrame) -> DataFrame:
-    """One row per JSON record: ``path, raw_format, event_date, pos, record``.
-
-    NDJSON records are the non-blank lines (``pos`` is the line index);
-    gzipped arrays give one record per element.  A non-object element
-    becomes text that the record parser flags as corrupt.
+    ``files``: ``path, format, event_date, content``.  Returns ``path,
+    format, event_date, pos, record, e``: ``record`` is the JSON text of an
+    access record (an NDJSON line or a gzipped array element), ``e`` the
+    four fields of an XML ``<error>``.  Gzip inflation and XML element
+    extraction run in Python on the files that need them; NDJSON lines and
+    JSON arrays are split in the JVM.  Blank NDJSON lines give no record
+    but keep their line numbers, so positions are stable.
     """
-    nd = (texts.where(F.col("format") == "ndjson")
-          .select("path", "event_date", F.lit("ndjson").alias("raw_format"),
-                  F.posexplode(F.split("text", LINE_BREAK)).alias("pos", "record"))
-          .where(~F.col("record").rlike(r"^\s*$")))
-    gz = (texts.where(F.col("format") == "json_gzip")
-          .select("path", "event_date", F.lit("json_gzip").alias("raw_format"),
-                  F.posexplode(F.from_json("text", "array<string>")).alias("pos", "record")))
-    return nd.unionByName(gz)
-
-
-def _with_day(df: DataFrame) -> DataFrame:
-    return (df.withColumn("year", F.year("event_date")).withColumn("month", F.month("event_date"))
-            .withColumn("day", F.dayofmonth("event_date")))
-
-
-def access_records(records: DataFrame, strict: bool) -> DataFrame:
-    """Normalized access rows with their rejection reason."""
-    parsed = records.withColumn(
-        "j", F.from_json("record", ACCESS_RECORD_SCHEMA,
-                         {"columnNameOfCorruptRecord": "_corrupt_record"}))
-    corrupt = F.col("record").isNull() | F.col("j").isNull() | F.col("j._corrupt_record").isNotNull()
-
-    def field(name: str) -> Column:
-        return F.when(~corrupt, F.col(f"j.{name}"))
-
-    app = F.when(F.col("raw_format") == "ndjson", F.lit(ACCESS_APPS["ndjson"])) \
-        .otherwise(F.lit(ACCESS_APPS["json_gzip"]))
-    rows = parsed.select(
-        F.col("path").alias("source_path"), "event_date", "pos", "raw_format",
-        corrupt.alias("corrupt"),
-        parse_event_time(field("timestamp")).alias("event_timestamp"),
-        field("ip").alias("ip_address"),
-        field("user_agent").alias("device"),
-        field("request_type").alias("request_type"),
-        parse_status(field("status")).alias("status_code"),
-        app.alias("app_name"), F.lit("access").alias("log_type"),
-        F.col("record").alias("raw_record"))
-    if strict:
-        reason = _first_failed_rule(F.col("corrupt"), strict=True)
-    else:
-        reason = F.lit(None).cast("string")
-    return rows.withColumn("reason", reason).drop("corrupt")
+    ship_package(files.sparkSession)
+    fmt = F.col("format")
+    gz, xml = fmt == "json_gzip", fmt == "xml_errors"
+    plain = F.decode(F.col("content"), "UTF-8")
+    json_parts = (F.when(fmt == "ndjson", F.split(plain, LINE_BREAK))
+                  .when(gz, F.from_json(_inflate_udf(fmt, F.when(gz, F.col("content"))),
+                                        "array<string>")))
+    no_xml = F.lit(None).cast(_XML_FIELDS)
+    no_text = F.lit(None).cast("string")
+    parts = F.when(xml, F.transform(_xml_records_udf(F.when(xml, plain)),
+                                    lambda e: F.struct(no_text.alias("record"), e.alias("e")))) \
+        .otherwise(F.transform(json_parts, lambda r: F.struct(r.alias("record"),
+                                                              no_xml.alias("e"))))
+    exploded = files.select("path", "format", "event_date",
+                            F.posexplode(parts).alias("pos", "r"))
+    blank = (F.col("format") == "ndjson") & F.col("r.record").rlike(r"^\s*$")
+    return exploded.where(~blank).select("path", "format", "event_date", "pos",
+                                         F.col("r.record").alias("record"), F.col("r.e").alias("e"))
 
 
 def _first_failed_rule(corrupt: Column | None, strict: bool) -> Column:
@@ -178,41 +149,59 @@ def _first_failed_rule(corrupt: Column | None, strict: bool) -> Column:
     return rule
 
 
-def error_records(texts: DataFrame, strict: bool) -> DataFrame:
-    """Normalized error rows from XML files, with their rejection reason."""
-    xml = texts.where(F.col("format") == "xml_errors")
-    exploded = xml.select(
-        F.col("path").alias("source_path"), "event_date",
-        F.posexplode(_xml_records_udf(F.col("text"))).alias("pos", "e"))
-    rows = exploded.select(
-        "source_path", "event_date", "pos", F.lit("xml").alias("raw_format"),
-        parse_error_time(F.col("e.errorTime")).alias("event_timestamp"),
-        F.coalesce(trim_whitespace(F.col("e.clientIp")), F.lit("")).alias("ip_address"),
-        F.lit(None).cast("string").alias("device"),
-        F.lit("ERROR").alias("request_type"),
-        parse_status(F.col("e.errorCode")).alias("status_code"),
-        F.coalesce(trim_whitespace(F.col("e.service")), F.lit("")).alias("app_name"),
-        F.lit("error").alias("log_type"),
-        F.to_json(F.col("e")).alias("raw_record"))
-    return rows.withColumn("reason", _first_failed_rule(None, strict))
-
-
 def normalized_records(files: DataFrame, strict: bool = False) -> DataFrame:
     """Every record of the given current files, normalized, with ``reason``.
 
     ``files``: ``path, format, event_date, content`` of current validated
     files.  A NULL ``reason`` means the row is kept in the logs table.
     Columns: the 12 log columns plus ``source_path, pos, reason, raw_record``.
+    Access and error records share one projection; each column picks its
+    source by format, so the files are scanned once.
     """
-    texts = file_texts(files)
-    access = access_records(json_record_texts(texts), strict)
-    errors = error_records(texts, strict)
-    both = _with_day(access.unionByName(errors))
+    records = file_records(files)
+    is_xml = F.col("format") == "xml_errors"
+    parsed = records.withColumn(
+        "j", F.when(~is_xml, F.from_json("record", ACCESS_RECORD_SCHEMA,
+                                         {"columnNameOfCorruptRecord": "_corrupt_record"})))
+    corrupt = ~is_xml & (F.col("record").isNull() | F.col("j").isNull()
+                         | F.col("j._corrupt_record").isNotNull())
+
+    def field(name: str) -> Column:
+        return F.when(~corrupt, F.col(f"j.{name}"))
+
+    app = (F.when(is_xml, F.coalesce(trim_whitespace(F.col("e.service")), F.lit("")))
+           .when(F.col("format") == "ndjson", F.lit(ACCESS_APPS["ndjson"]))
+           .otherwise(F.lit(ACCESS_APPS["json_gzip"])))
+    rows = parsed.select(
+        F.col("path").alias("source_path"), "event_date", "pos", corrupt.alias("corrupt"),
+        F.when(is_xml, parse_error_time(F.col("e.errorTime")))
+        .otherwise(parse_event_time(field("timestamp"))).alias("event_timestamp"),
+        F.when(is_xml, F.coalesce(trim_whitespace(F.col("e.clientIp")), F.lit("")))
+        .otherwise(field("ip")).alias("ip_address"),
+        F.when(~is_xml, field("user_agent")).alias("device"),
+        F.when(is_xml, F.lit("ERROR")).otherwise(field("request_type")).alias("request_type"),
+        parse_status(F.when(is_xml, F.col("e.errorCode")).otherwise(field("status")))
+        .alias("status_code"),
+        app.alias("app_name"),
+        F.when(is_xml, F.lit("error")).otherwise(F.lit("access")).alias("log_type"),
+        F.when(is_xml, F.lit("xml")).otherwise(F.col("format")).alias("raw_format"),
+        F.when(is_xml, F.to_json(F.col("e"))).otherwise(F.col("record")).alias("raw_record"),
+        is_xml.alias("is_xml"))
+    if strict:
+        reason = _first_failed_rule(F.col("corrupt"), strict=True)
+    else:
+        reason = F.when(F.col("is_xml"), _first_failed_rule(None, strict=False))
+    both = _with_day(rows.withColumn("reason", reason))
     return both.select(
         log_id(F.col("source_path"), F.col("pos")).alias("log_id"),
         *LOG_COLUMNS[1:], "source_path", "pos", "reason", "raw_record")
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    return (df.withColumn("year", F.year("event_date")).withColumn("month", F.month("event_date"))
+            .withColumn("day", F.dayofmonth("event_date")))
+
+
 def kept_logs(records: DataFrame) -> DataFrame:
     """The rows written to the logs table."""
     return records.where(F.col("reason").isNull()).select(*LOG_COLUMNS)
@@ -276,7 +265,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     record is parsed once into a variant; field names and JSON types are
     read from it, so no schema is inferred.
     """
-    records = json_record_texts(file_texts(files))
+    records = file_records(files).where(F.col("format") != "xml_errors")
     v = F.try_parse_json(F.col("record"))
     objs = (records.select("event_date", v.alias("v"))
             .where(F.schema_of_variant(F.col("v")).startswith("OBJECT")))

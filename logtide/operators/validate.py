@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions import file_checks
-from logtide.functions.columns import landing_key
+from logtide.functions.columns import landing_key, spread_files
 from logtide.session import ship_package
 
 LANDING_ROOT = "file:/lake/landing/"
@@ -88,7 +88,7 @@ def inspect_files(landed: DataFrame, landing_root: str = LANDING_ROOT) -> DataFr
     """
     ship_package(landed.sparkSession)
     key = landing_key(F.col("path"), landing_root)
-    raw = landed.where(key.startswith(RAW_PREFIX))
+    raw = spread_files(landed.where(key.startswith(RAW_PREFIX)))
     fmt = format_of(F.col("path"))
     staged = raw.select(
         "path", "modification_time", "length",
@@ -113,20 +113,32 @@ def validate_route_files(landed: DataFrame, landing_root: str = LANDING_ROOT) ->
     return inspect_files(landed, landing_root).select(*MANIFEST_COLUMNS)
 
 
+def _corrected(valid: DataFrame) -> DataFrame:
+    """Validated files with ``status`` and ``superseded_by`` after corrections."""
+    winners = valid.groupBy("dest_key").agg(
+        F.max_by("path", F.struct("modification_time", "path")).alias("winner"))
+    lost = F.col("path") != F.col("winner")
+    return (valid.join(winners, "dest_key")
+            .withColumn("status", F.when(lost, F.lit(SUPERSEDED)).otherwise(F.lit(VALIDATED)))
+            .withColumn("superseded_by", F.when(lost, F.col("winner"))).drop("winner"))
+
+
+def _deduplicated(current: DataFrame) -> DataFrame:
+    """Current files with ``status`` and ``kept_path`` after duplicate resolution."""
+    keepers = current.groupBy("content_sha256").agg(
+        F.min_by("path", F.struct("modification_time", "path")).alias("kept_path"))
+    return (current.join(keepers, "content_sha256")
+            .withColumn("status", F.when(F.col("path") == F.col("kept_path"), F.lit(VALIDATED))
+                        .otherwise(F.lit(DUPLICATE))))
+
+
 def apply_corrections(inspected: DataFrame) -> DataFrame:
     """Among validated files per destination, the newest upload stays current.
 
     Returns ``path, dest_key, status, superseded_by`` for validated files.
     """
     valid = inspected.where(F.col("status") == VALIDATED)
-    winners = valid.groupBy("dest_key").agg(
-        F.max_by("path", F.struct("modification_time", "path")).alias("winner"))
-    joined = valid.join(winners, "dest_key")
-    lost = F.col("path") != F.col("winner")
-    return joined.select(
-        "path", "dest_key",
-        F.when(lost, F.lit(SUPERSEDED)).otherwise(F.lit(VALIDATED)).alias("status"),
-        F.when(lost, F.col("winner")).alias("superseded_by"))
+    return _corrected(valid).select("path", "dest_key", "status", "superseded_by")
 
 
 def resolve_duplicate_files(current: DataFrame) -> DataFrame:
@@ -136,32 +148,26 @@ def resolve_duplicate_files(current: DataFrame) -> DataFrame:
     ``path, modification_time, content_sha256``.  Returns
     ``path, content_sha256, status, kept_path``.
     """
-    keepers = current.groupBy("content_sha256").agg(
-        F.min_by("path", F.struct("modification_time", "path")).alias("kept_path"))
-    joined = current.join(keepers, "content_sha256")
-    return joined.select(
-        "path", "content_sha256",
-        F.when(F.col("path") == F.col("kept_path"), F.lit(VALIDATED))
-        .otherwise(F.lit(DUPLICATE)).alias("status"),
-        "kept_path")
+    return _deduplicated(current).select("path", "content_sha256", "status", "kept_path")
 
 
 def resolve_manifest(inspected: DataFrame) -> DataFrame:
     """Final status of every raw file: validated, rejected, superseded or duplicate.
 
-    Adds ``superseded_by`` and ``kept_path`` to the inspected columns.
+    Adds ``superseded_by`` and ``kept_path`` to the inspected columns.  The
+    two rules run one after the other on validated files only, and the
+    three outcomes are unioned, so no result is joined back.
     """
-    corrected = apply_corrections(inspected)
-    survivors = (corrected.where(F.col("status") == VALIDATED).select("path")
-                 .join(inspected.select("path", "modification_time", "content_sha256"), "path"))
-    deduped = resolve_duplicate_files(survivors)
-    return (inspected
-            .join(corrected.select("path", F.col("status").alias("_corr"), "superseded_by"),
-                  "path", "left")
-            .join(deduped.select("path", F.col("status").alias("_dup"), "kept_path"),
-                  "path", "left")
-            .withColumn("status", F.coalesce("_dup", "_corr", "status"))
-            .drop("_corr", "_dup"))
+    cols = inspected.columns + ["superseded_by", "kept_path"]
+    none = F.lit(None).cast("string")
+    rejected = (inspected.where(F.col("status") != VALIDATED)
+                .withColumn("superseded_by", none).withColumn("kept_path", none))
+    corrected = _corrected(inspected.where(F.col("status") == VALIDATED))
+    superseded = corrected.where(F.col("status") == SUPERSEDED).withColumn("kept_path", none)
+    survivors = corrected.where(F.col("status") == VALIDATED)
+    deduped = _deduplicated(survivors)
+    return (rejected.select(*cols).unionByName(superseded.select(*cols))
+            .unionByName(deduped.select(*cols)))
 
 
 def current_files(manifest: DataFrame) -> DataFrame:

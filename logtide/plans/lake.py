@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import normalize, validate
+from logtide.functions.columns import spread_files
 from logtide.session import shared_root
 
 # Largest number of current files whose (path, format, day) list is
@@ -54,7 +55,7 @@ def current_file_bytes(landed: DataFrame, manifest: DataFrame,
                                "event_date", "left_semi")
     n_files = current.count()
     side = F.broadcast(current) if n_files <= BROADCAST_FILE_LIMIT else current
-    return landed.select("path", "content").join(side, "path")
+    return spread_files(landed.select("path", "content").join(side, "path"))
 
 
 def current_days(manifest: DataFrame) -> DataFrame:

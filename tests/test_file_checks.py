@@ -47,3 +47,45 @@ D = dt.date
 ])
 def test_file_verdict(fmt, content, expected):
     assert file_verdict(fmt, content) == expected
+
+
+def test_event_time_forms(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from logtide.functions.columns import parse_error_time, parse_event_time, parse_status
+
+    utc = dt.timezone.utc
+    cases = {
+        "2024-10-19T10:01:24+01:00": dt.datetime(2024, 10, 19, 9, 1, 24, tzinfo=utc),
+        "2024-10-19T10:01:24+0100": dt.datetime(2024, 10, 19, 9, 1, 24, tzinfo=utc),
+        "2024-10-19T10:01:24+01": dt.datetime(2024, 10, 19, 9, 1, 24, tzinfo=utc),
+        "2024-10-19T10:01:24.123456789Z": dt.datetime(2024, 10, 19, 10, 1, 24, 123456, tzinfo=utc),
+        "2024-10-19 09:58:22": dt.datetime(2024, 10, 19, 9, 58, 22, tzinfo=utc),
+        "2024-10-19": dt.datetime(2024, 10, 19, tzinfo=utc),
+        "2024-10-19T09:00Z": dt.datetime(2024, 10, 19, 9, 0, tzinfo=utc),
+        "2024-10-19T23:30:00-05:00": dt.datetime(2024, 10, 20, 4, 30, tzinfo=utc),
+        "10:00:00": None, "junk": None, "1729328400": None, "2024-02-30": None,
+        " 2024-10-19": None, "2024-10-19T25:00:00Z": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            got = {r.t: r.ts for r in df.select("t", parse_event_time(F.col("t")).alias("ts"))
+                   .collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        for text, want in cases.items():
+            have = got[text]
+            have = None if have is None else have.astimezone(utc) if have.tzinfo else \
+                have.replace(tzinfo=dt.datetime.now().astimezone().tzinfo).astimezone(utc)
+            assert have == want, (tz, text, have, want)
+    strict = spark.createDataFrame([("2024-10-19T12:03:00.500Z",), ("2024-10-19T12:03:00Z",)],
+                                   "t string").select(parse_error_time(F.col("t"))).collect()
+    assert strict[0][0] is None and strict[1][0] is not None
+    codes = spark.createDataFrame([("200",), ("200.0",), ("200.5",), ("5xx",), (" 404 ",),
+                                   ("99999999999",), (None,)], "s string")
+    assert [r[0] for r in codes.select(parse_status(F.col("s"))).collect()] == \
+        [200, 200, None, None, 404, None, None]
