@@ -23,34 +23,12 @@ ISO_EVENT_TIME = (
 STRICT_ERROR_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 
 
-def _zone_suffix(zone: Column) -> Column:
-    """Turn 'Z', '+01', '+0100' or '+01:00' into '+hh:mm'; no zone is UTC."""
-    return (F.when(zone.isNull() | (zone == "") | (zone == "Z"), F.lit("+00:00"))
-            .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-            .when(F.length(zone) == 5,
-                  F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-            .otherwise(zone))
-
-
 # A zone right after a time of day: 'Z' or a numeric offset.
 ZONED_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
-
-def _canonical_event_time(text: Column) -> Column:
-    """Rebuild an accepted time as 'yyyy-MM-ddTHH:mm:ss[.f]+hh:mm' and cast it."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_EVENT_TIME, i)
-
-    hour, minute, second, frac = part(2), part(3), part(4), part(5)
-    canonical = F.concat(
-        part(1), F.lit("T"),
-        F.when(hour == "", F.lit("00")).otherwise(hour), F.lit(":"),
-        F.when(minute == "", F.lit("00")).otherwise(minute), F.lit(":"),
-        F.when(second == "", F.lit("00")).otherwise(second),
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
-        _zone_suffix(part(6)),
-    )
-    return canonical.try_cast("timestamp")
+# A time of day given to the minute and followed directly by its zone;
+# Spark's cast needs seconds there, so ':00' is inserted before the zone.
+MINUTE_BEFORE_ZONE = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=Z|[+-])"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -59,20 +37,19 @@ def parse_event_time(text: Column) -> Column:
     A missing time of day is midnight, a missing zone is UTC, and an offset
     is applied.  The result does not depend on the session time zone.
     After one regex gate, Spark's own timestamp cast does the work: zoned
-    text casts directly, zone-less text is read as UTC wall-clock time.
-    Only forms the cast does not take (a zone without seconds) fall back
-    to rebuilding the text field by field.
+    text casts directly (with ':00' seconds inserted when the time stops at
+    the minute), zone-less text is read as UTC wall-clock time.
     """
-    zoned = text.try_cast("timestamp")
+    zoned = F.regexp_replace(text, MINUTE_BEFORE_ZONE, "$1:00").try_cast("timestamp")
     utc_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(),
                                   text.try_cast("timestamp_ntz")).cast("timestamp")
-    fast = F.when(text.rlike(ZONED_TIME), zoned).otherwise(utc_wall)
-    return F.when(text.rlike(ISO_EVENT_TIME), F.coalesce(fast, _canonical_event_time(text)))
+    return F.when(text.rlike(ISO_EVENT_TIME),
+                  F.when(text.rlike(ZONED_TIME), zoned).otherwise(utc_wall))
 
 
 def parse_error_time(text: Column) -> Column:
     """Parse an XML error time; only ``yyyy-MM-ddTHH:mm:ssZ`` is accepted."""
-    return F.when(text.rlike(STRICT_ERROR_TIME), parse_event_time(text))
+    return F.when(text.rlike(STRICT_ERROR_TIME), text.try_cast("timestamp"))
 
 
 def parse_status(text: Column) -> Column:
@@ -117,7 +94,7 @@ def url_decode_key(key: Column) -> Column:
     return F.try_url_decode(key)
 
 
-def spread_files(files: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give per-file work at least one task per core.
 
     A file table stored in a few large row groups scans as a few
@@ -126,8 +103,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     parallelism, rows (files) are spread by a hash of their path; a table
     that already scans as enough partitions keeps its layout, so a large
     lake never shuffles its raw bytes for this.
+
+    ``scan`` is the plain table scan ``files`` derives from, when ``files``
+    contains a join: its partition count is read without running anything,
+    whereas asking a plan with exchanges would execute them.
     """
+    probe = files if scan is None else scan
     target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < target:
+    if probe.rdd.getNumPartitions() < target:
         return files.repartition(target, "path")
     return files

@@ -55,7 +55,7 @@ def current_file_bytes(landed: DataFrame, manifest: DataFrame,
                                "event_date", "left_semi")
     n_files = current.count()
     side = F.broadcast(current) if n_files <= BROADCAST_FILE_LIMIT else current
-    return spread_files(landed.select("path", "content").join(side, "path"))
+    return spread_files(landed.select("path", "content").join(side, "path"), scan=landed)
 
 
 def current_days(manifest: DataFrame) -> DataFrame:

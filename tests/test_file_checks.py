@@ -65,9 +65,16 @@ def test_event_time_forms(spark):
         "2024-10-19 09:58:22": dt.datetime(2024, 10, 19, 9, 58, 22, tzinfo=utc),
         "2024-10-19": dt.datetime(2024, 10, 19, tzinfo=utc),
         "2024-10-19T09:00Z": dt.datetime(2024, 10, 19, 9, 0, tzinfo=utc),
+        "2024-10-19T09:00+05:30": dt.datetime(2024, 10, 19, 3, 30, tzinfo=utc),
+        "2024-10-19T09:00-0530": dt.datetime(2024, 10, 19, 14, 30, tzinfo=utc),
+        "2024-10-19 09:00+01": dt.datetime(2024, 10, 19, 8, 0, tzinfo=utc),
+        "2024-10-19 09:00": dt.datetime(2024, 10, 19, 9, 0, tzinfo=utc),
+        "2024-10-19T09:00:05.5+01:00": dt.datetime(2024, 10, 19, 8, 0, 5, 500000, tzinfo=utc),
+        "2024-10-19T09:00:05.5": dt.datetime(2024, 10, 19, 9, 0, 5, 500000, tzinfo=utc),
         "2024-10-19T23:30:00-05:00": dt.datetime(2024, 10, 20, 4, 30, tzinfo=utc),
         "10:00:00": None, "junk": None, "1729328400": None, "2024-02-30": None,
         " 2024-10-19": None, "2024-10-19T25:00:00Z": None,
+        "2024-10-19T09Z": None, "2024-10-19T09:00:00+5": None, "2024-10-19Z": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     for tz in ("UTC", "America/New_York"):
