@@ -56,10 +56,11 @@ def _run(query: StreamingQuery) -> None:
 
 
 def start_file_ingest(files: DataFrame, manifest_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      landing_root: str = validate.LANDING_ROOT) -> StreamingQuery:
     """Validate and route landed files as they arrive into a batch-partitioned manifest."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(validate.inspect_files(batch), manifest_path, batch_id)
+        _write_batch(validate.inspect_files(batch, landing_root), manifest_path, batch_id)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -72,9 +73,11 @@ def file_ingest_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     return latest_per_key(spark, manifest_path, "path", cols)
 
 
-def run_file_ingest(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+def run_file_ingest(spark: SparkSession, files: DataFrame, root: str,
+                    landing_root: str = validate.LANDING_ROOT) -> DataFrame:
     """Run the file-ingest stream until the available input is consumed."""
-    _run(start_file_ingest(files, f"{root}/manifest", f"{root}/checkpoints/ingest"))
+    _run(start_file_ingest(files, f"{root}/manifest", f"{root}/checkpoints/ingest",
+                           landing_root=landing_root))
     return file_ingest_manifest(spark, f"{root}/manifest").select(*validate.MANIFEST_COLUMNS)
 
 
