@@ -58,3 +58,31 @@ def stuck_raw_files(landed: DataFrame, events: DataFrame,
                   .join(listed.withColumnRenamed("key", "object_key"), "object_key", "left_anti")
                   .select("object_key", F.lit("not_listed").alias("issue")))
     return no_notice.unionByName(not_listed)
+
+
+# The same reconciliation in DuckDB SQL over the two tables, used to check
+# the job: sequencers compare by digit count, then digits, after leading
+# zeros are dropped.
+STUCK_RAW_FILES_SQL = """
+WITH listed AS (
+  SELECT DISTINCT substr(path, length('file:/lake/landing/') + 1) AS k FROM landed_files
+  WHERE starts_with(path, 'file:/lake/landing/raw/')
+),
+raw_events AS (
+  SELECT DISTINCT url_decode(replace(object_key, '+', ' ')) AS k, event_name, sequencer,
+         notification_id
+  FROM object_events
+  WHERE starts_with(url_decode(replace(object_key, '+', ' ')), 'raw/')
+),
+latest AS (
+  SELECT k, arg_max(event_name, (length(ltrim(upper(sequencer), '0')),
+                                 ltrim(upper(sequencer), '0'), event_name,
+                                 notification_id)) AS last_event
+  FROM raw_events GROUP BY k
+)
+SELECT k AS object_key, 'no_notification' AS issue FROM listed
+WHERE k NOT IN (SELECT k FROM raw_events WHERE starts_with(event_name, 'ObjectCreated'))
+UNION ALL
+SELECT k AS object_key, 'not_listed' AS issue FROM latest
+WHERE starts_with(last_event, 'ObjectCreated') AND k NOT IN (SELECT k FROM listed)
+"""

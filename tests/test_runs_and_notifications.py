@@ -94,3 +94,14 @@ def test_stuck_raw_files(spark):
     got = sorted(tuple(r) for r in notifications.stuck_raw_files(
         landed, spark.createDataFrame(rows, EVENT_SCHEMA)).collect())
     assert got == [("raw/gone.ndjson", "not_listed"), ("raw/quiet.xml", "no_notification")]
+
+
+def test_stuck_raw_files_matches_sql(spark, sf001, odd, data_root):
+    from logtide import jobs
+
+    from .conftest import duck_for
+    from .helpers import assert_same_rows
+
+    for folder in (sf001, odd, str(data_root / "sf0.1")):
+        want = duck_for(folder).sql(notifications.STUCK_RAW_FILES_SQL).fetchall()
+        assert_same_rows(jobs.stuck_raw_files(spark, folder).collect(), want)
