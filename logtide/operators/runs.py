@@ -42,6 +42,29 @@ def day_run_status(requests: DataFrame) -> DataFrame:
         F.bool_or(ok).alias("ever_succeeded")))
 
 
+# DuckDB SQL stating the same two results over ``run_requests``, used to
+# check the jobs.
+_PARSED_DATE_SQL = """CASE WHEN regexp_full_match(process_date, '\\d{4}-\\d{2}-\\d{2}')
+       THEN CAST(try_strptime(process_date, '%Y-%m-%d') AS DATE) END"""
+
+RESOLVE_RUN_DATES_SQL = f"""
+SELECT request_id, {_PARSED_DATE_SQL} AS process_date,
+       CASE WHEN {_PARSED_DATE_SQL} IS NULL THEN 'bad_date' END AS reason
+FROM run_requests
+"""
+
+DAY_RUN_STATUS_SQL = f"""
+WITH valid AS (
+  SELECT *, {_PARSED_DATE_SQL} AS day FROM run_requests
+)
+SELECT day AS process_date, CAST(count(*) AS BIGINT) AS attempts,
+       arg_max(status, (requested_at, request_id)) AS last_status,
+       max(finished_at) FILTER (WHERE status = 'SUCCEEDED') AS last_success_at,
+       bool_or(status = 'SUCCEEDED') AS ever_succeeded
+FROM valid WHERE day IS NOT NULL GROUP BY day
+"""
+
+
 def backfill_dates(requests: DataFrame) -> DataFrame:
     """Distinct valid dates named by backfill requests, whatever their status."""
     return (_valid_requests(requests).where(F.col("trigger_kind") == "backfill")

@@ -105,3 +105,17 @@ def test_stuck_raw_files_matches_sql(spark, sf001, odd, data_root):
     for folder in (sf001, odd, str(data_root / "sf0.1")):
         want = duck_for(folder).sql(notifications.STUCK_RAW_FILES_SQL).fetchall()
         assert_same_rows(jobs.stuck_raw_files(spark, folder).collect(), want)
+
+
+def test_run_request_queries_match_sql(spark, sf001, odd, data_root):
+    from logtide import jobs
+
+    from .conftest import duck_for
+    from .helpers import assert_same_rows
+
+    for folder in (sf001, odd, str(data_root / "sf0.1")):
+        duck = duck_for(folder)
+        assert_same_rows(jobs.resolve_run_dates(spark, folder).collect(),
+                         duck.sql(runs.RESOLVE_RUN_DATES_SQL).fetchall())
+        assert_same_rows(jobs.day_run_status(spark, folder).collect(),
+                         duck.sql(runs.DAY_RUN_STATUS_SQL).fetchall())
