@@ -86,3 +86,24 @@ UNION ALL
 SELECT k AS object_key, 'not_listed' AS issue FROM latest
 WHERE starts_with(last_event, 'ObjectCreated') AND k NOT IN (SELECT k FROM listed)
 """
+
+
+# Current object state in DuckDB SQL, used to check the stream's result.
+OBJECT_STATE_SQL = """
+WITH events AS (
+  SELECT DISTINCT url_decode(replace(object_key, '+', ' ')) AS k, event_name, event_time,
+         object_size, etag, sequencer, notification_id
+  FROM object_events
+),
+latest AS (
+  SELECT k, arg_max((event_name, event_time, object_size, etag),
+                    (length(ltrim(upper(sequencer), '0')), ltrim(upper(sequencer), '0'),
+                     event_name, notification_id)) AS e
+  FROM events GROUP BY k
+)
+SELECT k AS object_key, starts_with(e[1], 'ObjectCreated') AS present,
+       e[2] AS event_time,
+       CASE WHEN starts_with(e[1], 'ObjectCreated') THEN CAST(e[3] AS BIGINT) END AS object_size,
+       CASE WHEN starts_with(e[1], 'ObjectCreated') THEN e[4] END AS etag
+FROM latest
+"""

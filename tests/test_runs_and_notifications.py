@@ -119,3 +119,14 @@ def test_run_request_queries_match_sql(spark, sf001, odd, data_root):
                          duck.sql(runs.RESOLVE_RUN_DATES_SQL).fetchall())
         assert_same_rows(jobs.day_run_status(spark, folder).collect(),
                          duck.sql(runs.DAY_RUN_STATUS_SQL).fetchall())
+
+
+def test_object_state_stream_matches_sql(spark, sf001, odd):
+    from logtide import jobs
+
+    from .conftest import duck_for
+    from .helpers import assert_same_rows
+
+    for folder in (sf001, odd):
+        want = duck_for(folder).sql(notifications.OBJECT_STATE_SQL).fetchall()
+        assert_same_rows(jobs.object_state_stream(spark, folder).collect(), want)
