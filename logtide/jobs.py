@@ -92,6 +92,10 @@ def daily_app_requests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_app_requests(_logs(spark, folder))
 
 
+def hourly_request_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_request_profile(_logs(spark, folder))
+
+
 def daily_error_services(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_error_services(_logs(spark, folder))
 
@@ -169,6 +173,11 @@ def stale_days_for_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return runs.stale_days_for_rerun(manifest, tables.read_run_requests(spark, folder))
 
 
+def late_file_lag(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = lake.build_manifest(spark, _landed(spark, folder))
+    return runs.late_file_lag(manifest)
+
+
 def object_state_from_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return notifications.object_state(tables.read_object_events(spark, folder))
 

@@ -176,6 +176,30 @@ FROM processed_logs WHERE log_type = 'access' GROUP BY ALL
 """
 
 
+def hourly_request_profile(logs: DataFrame) -> DataFrame:
+    """Access rows per partition day, UTC hour of the event and application.
+
+    Shows how a day's traffic is spread over its hours, for capacity
+    planning and for spotting shifts within a day.  Rows without an event
+    time form their own group (``hour`` NULL); an event whose UTC time falls
+    on another day than its partition still counts under its partition day.
+    Only the partition columns, ``app_name`` and ``event_timestamp`` are read.
+    """
+    hour = F.hour(F.to_utc_timestamp(F.col("event_timestamp"), F.current_timezone()))
+    return (logs.where(F.col("log_type") == "access")
+            .groupBy(*DAY_KEYS, hour.alias("hour"), "app_name")
+            .agg(F.count(F.lit(1)).alias("requests"))
+            .select(day_date().alias("activity_date"), "hour", "app_name", "requests"))
+
+
+HOURLY_REQUEST_PROFILE_SQL = """
+SELECT make_date(year, month, day) AS activity_date,
+       CAST(hour(timezone('UTC', event_timestamp)) AS INTEGER) AS hour, app_name,
+       CAST(count(*) AS BIGINT) AS requests
+FROM processed_logs WHERE log_type = 'access' GROUP BY ALL
+"""
+
+
 def daily_error_services(logs: DataFrame) -> DataFrame:
     """Error rows per day and reporting service, names exactly as stored."""
     return (logs.where(F.col("log_type") == "error")

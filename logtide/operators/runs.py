@@ -89,3 +89,21 @@ def stale_days_for_rerun(manifest: DataFrame, requests: DataFrame) -> DataFrame:
                    F.max("last_success_at").alias("last_success_at"),
                    F.max("modification_time").alias("latest_file_at")))
     return per_day.where(F.col("files_after_run") > 0)
+
+
+def late_file_lag(manifest: DataFrame) -> DataFrame:
+    """Per event day of current files: how many arrived after the day ended, and how late.
+
+    A day ends at the next midnight UTC.  ``max_hours_late`` is the
+    upload time of the latest-arriving file minus that end, in hours, and
+    NULL when every file arrived on time.  Reruns of a day are needed as
+    far back as files keep arriving, so this sizes the backfill window.
+    One aggregation over the manifest, keyed by day.
+    """
+    day_end = F.timestamp_seconds((F.unix_date(F.col("event_date")) + 1) * 86400)
+    late_by = (F.unix_micros(F.col("modification_time")) - F.unix_micros(day_end)) / 3.6e9
+    late = late_by >= 0
+    return (validate.current_files(manifest).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("current_files"),
+        F.count_if(late).cast("bigint").alias("late_files"),
+        F.max(F.when(late, late_by)).alias("max_hours_late")))

@@ -35,6 +35,8 @@ CASES = {
     "status_distribution": (reports.status_distribution, reports.STATUS_DISTRIBUTION_SQL),
     "daily_app_requests": (reports.daily_app_requests, reports.DAILY_APP_REQUESTS_SQL),
     "daily_error_services": (reports.daily_error_services, reports.DAILY_ERROR_SERVICES_SQL),
+    "hourly_request_profile": (reports.hourly_request_profile,
+                               reports.HOURLY_REQUEST_PROFILE_SQL),
     "investigate_logs": (lambda logs: reports.investigate_logs(
         logs, ["203.0.113.77"], [429, 503], *RANGE), reports.INVESTIGATE_LOGS_SQL),
     "partition_completeness": (reports.partition_completeness,
