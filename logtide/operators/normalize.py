@@ -262,26 +262,31 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """Access records per day carrying new, missing or retyped top-level fields.
 
     ``files``: ``path, format, event_date, content`` of current files.  Each
-    record is parsed once into a variant; field names and JSON types are
-    read from it, so no schema is inferred.
+    record is parsed once into a variant and its key list is read once from
+    its text, both in their own projection; the issue list is then set
+    differences against the expected fields plus one type test per
+    expected field, so no schema is inferred and nothing is re-parsed.
     """
     records = file_records(files).where(F.col("format") != "xml_errors")
-    v = F.try_parse_json(F.col("record"))
-    objs = (records.select("event_date", v.alias("v"))
-            .where(F.schema_of_variant(F.col("v")).startswith("OBJECT")))
-    expected = [name for name, _ in EXPECTED_FIELDS]
-    keys = F.json_object_keys(F.to_json(F.col("v")))
-    issues = [F.transform(F.filter(keys, lambda k: ~k.isin(expected)),
-                          lambda k: F.struct(k.alias("field"), F.lit("new").alias("issue")))]
+    parsed = records.select("event_date", "record",
+                            F.try_parse_json(F.col("record")).alias("v"))
+    objs = parsed.where(F.schema_of_variant(F.col("v")).startswith("OBJECT"))
+    keyed = objs.select("event_date", "v", F.json_object_keys(F.col("record")).alias("keys"))
+    keys = F.col("keys")
+    expected = F.array(*[F.lit(name) for name, _ in EXPECTED_FIELDS])
+    retyped = []
     for name, kind in EXPECTED_FIELDS:
-        value = F.variant_get(F.col("v"), f"$.{name}", "variant")
-        vtype = F.schema_of_variant(value)
-        issue = (F.when(~F.array_contains(keys, name), F.lit("missing"))
-                 .when((vtype != "VOID") & ~_json_type_is(vtype, kind), F.lit("retyped")))
-        issues.append(F.when(issue.isNotNull(),
-                             F.array(F.struct(F.lit(name).alias("field"), issue.alias("issue"))))
-                      .otherwise(F.array().cast("array<struct<field:string,issue:string>>")))
-    flagged = objs.select("event_date", F.explode(F.concat(*issues)).alias("i"))
+        vtype = F.schema_of_variant(F.variant_get(F.col("v"), f"$.{name}", "variant"))
+        retyped.append(F.when(F.array_contains(keys, name) & (vtype != "VOID")
+                              & ~_json_type_is(vtype, kind), F.lit(name)))
+
+    def tagged(names: Column, issue: str) -> Column:
+        return F.transform(names, lambda k: F.struct(k.alias("field"), F.lit(issue).alias("issue")))
+
+    issues = F.concat(tagged(F.array_except(keys, expected), "new"),
+                      tagged(F.array_except(expected, keys), "missing"),
+                      tagged(F.array_compact(F.array(*retyped)), "retyped"))
+    flagged = keyed.select("event_date", F.explode(issues).alias("i"))
     return (flagged.groupBy("event_date", F.col("i.field").alias("field"),
                             F.col("i.issue").alias("issue"))
             .agg(F.count(F.lit(1)).alias("records")))

@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
     # small so a batch of large files stays within a Python worker's memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # A JSON object with a repeated key is read with the last value winning,
+    # by the record parser and by variant parsing alike, so schema-drift
+    # counts see the same records as normalization.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

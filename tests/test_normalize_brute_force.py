@@ -150,3 +150,99 @@ def test_normalized_logs_equal_python_rendition(spark, sf001):
                                if r[1] is not None else None),) + tuple(r[2:]) for r in actual]
     assert len(expected) > 1000
     assert_same_rows(actual, expected)
+
+
+EXPECTED_TYPES = {"timestamp": str, "ip": str, "user_agent": str, "status": "number",
+                  "request_type": str}
+
+
+class _Invalid(ValueError):
+    pass
+
+
+def _reject_constant(name):
+    raise _Invalid(name)
+
+
+def _strict_loads(text):
+    """Standard JSON only (no NaN or Infinity); a repeated key keeps its last value."""
+    return json.loads(text, parse_constant=_reject_constant)
+
+
+def _type_ok(value, kind):
+    if kind == "number":
+        return isinstance(value, (int, float)) and not isinstance(value, bool)
+    return isinstance(value, kind)
+
+
+def py_drift(files):
+    counts = {}
+    for _, _, content, fmt, day, _ in current_files(files):
+        if fmt == "xml_errors":
+            continue
+        if fmt == "json_gzip":
+            elements = json.loads(gzip.decompress(content).decode("utf-8"))
+            texts = [json.dumps(e) for e in elements]
+        else:
+            texts = [t for t in re.split(r"\r\n|\r|\n", content.decode("utf-8")) if t.strip()]
+        for text in texts:
+            try:
+                obj = _strict_loads(text)
+            except ValueError:
+                continue
+            if not isinstance(obj, dict):
+                continue
+            issues = [(k, "new") for k in obj if k not in EXPECTED_TYPES]
+            for name, kind in EXPECTED_TYPES.items():
+                if name not in obj:
+                    issues.append((name, "missing"))
+                elif obj[name] is not None and not _type_ok(obj[name], kind):
+                    issues.append((name, "retyped"))
+            for field, issue in issues:
+                counts[(day, field, issue)] = counts.get((day, field, issue), 0) + 1
+    return [(*k, n) for k, n in counts.items()]
+
+
+def test_schema_drift_equals_python_count(spark, sf001, odd):
+    for folder in (sf001, odd):
+        files = duckdb.sql(f"SELECT path, modification_time, content "
+                           f"FROM '{folder}/landed_files.parquet'").fetchall()
+        expected = py_drift(files)
+        assert len(expected) > 10
+        assert_same_rows(jobs.schema_drift(spark, folder).collect(), expected)
+
+
+# Made-up records for the drift rules: a repeated key (last value wins), a
+# string status, a missing IP, a NULL agent (present, not missing), an extra
+# field, a non-object line and a NaN literal (not JSON, skipped).
+DRIFT_WEB = (
+    b'{"timestamp":"2024-11-29T10:00:00Z","ip":"10.0.0.1","user_agent":null,"status":200,'
+    b'"request_type":"GET","status":"200"}\n'
+    b'{"timestamp":"2024-11-29T10:01:00Z","user_agent":"bot","status":404,"request_type":"GET",'
+    b'"trace":"x"}\n'
+    b'[1, 2]\n'
+    b'{"timestamp":"2024-11-29T10:02:00Z","ip":"10.0.0.2","user_agent":"m","status":NaN,'
+    b'"request_type":"GET"}\n'
+)
+DRIFT_API = gzip.compress(
+    b'[{"timestamp":"2024-11-29T11:00:00Z","ip":7,"user_agent":"a","status":1.5,'
+    b'"request_type":"PUT"}, "not an object"]')
+
+
+def test_schema_drift_rules_on_built_files(spark):
+    from logtide.operators import normalize
+    from logtide.plans import lake
+
+    from .landed import at, landed
+
+    files = [("raw/drift_2024-11-29.ndjson", DRIFT_WEB, at(1)),
+             ("raw/drift_2024-11-29.json.gz", DRIFT_API, at(2))]
+    table = landed(spark, files)
+    manifest = lake.build_manifest(spark, table)
+    got = normalize.schema_drift(lake.current_file_bytes(table, manifest)).collect()
+    day = dt.date(2024, 11, 29)
+    expected = [(day, "status", "retyped", 1), (day, "ip", "missing", 1),
+                (day, "trace", "new", 1), (day, "ip", "retyped", 1)]
+    assert_same_rows(got, expected)
+    rows = [(ROOT + key, when.replace(tzinfo=None), data) for key, data, when in files]
+    assert_same_rows(py_drift(rows), expected)
