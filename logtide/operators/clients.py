@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.operators.metrics import DAY_KEYS
+from logtide.session import checkpointed
 
 # User-agent words that mark automated clients.
 AUTOMATION_AGENT = r"(?i)(bot|crawl|spider|scan|curl|wget|python|java-|httpclient|netclient)"
@@ -29,16 +30,26 @@ AUTOMATION_SHARE = 0.5
 
 
 def client_profiles(logs: DataFrame) -> DataFrame:
-    """Per IP: request volume, active days, peak daily share and failure mix."""
+    """Per IP: request volume, active days, peak daily share and failure mix.
+
+    One scan of ``logs``: rows are first counted per (day, IP, agent) with a
+    map-side partial aggregate, so even an IP holding a third of all rows
+    reaches the shuffle as a few pre-summed rows per task.  That aggregate
+    is checkpointed to the shared folder, and per-day shares, day totals
+    and distinct agents all read it, so ``logs`` is scanned once.
+    """
     with_ip = logs.where(F.col("ip_address").isNotNull() & (F.col("ip_address") != ""))
-    per_day = with_ip.groupBy(*DAY_KEYS, "ip_address").agg(
+    fine = with_ip.groupBy(*DAY_KEYS, "ip_address", "device").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status_code") >= 400).alias("failing"),
         F.count_if(F.col("log_type") == "access").alias("access"),
         F.count_if(F.col("device").rlike(AUTOMATION_AGENT)).alias("automated"))
+    fine = checkpointed(fine)
+    per_day = fine.groupBy(*DAY_KEYS, "ip_address").agg(
+        *(F.sum(c).alias(c) for c in ("n", "failing", "access", "automated")))
     day_totals = per_day.groupBy(*DAY_KEYS).agg(F.sum("n").alias("day_total"))
     shares = per_day.join(day_totals, DAY_KEYS).withColumn("share", F.col("n") / F.col("day_total"))
-    agents = (with_ip.where(F.col("device").isNotNull())
+    agents = (fine.where(F.col("device").isNotNull())
               .groupBy("ip_address").agg(F.count_distinct("device").alias("distinct_agents")))
     profile = shares.groupBy("ip_address").agg(
         F.sum("n").cast("bigint").alias("records"),

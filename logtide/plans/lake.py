@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import normalize, validate
 from logtide.functions.columns import spread_files
-from logtide.session import shared_root
+from logtide.session import checkpointed
 
 # Largest number of current files whose (path, format, day) list is
 # broadcast to the join with the file bytes; about 150 bytes per file
@@ -23,23 +23,17 @@ from logtide.session import shared_root
 BROADCAST_FILE_LIMIT = 200_000
 
 
-def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and cut its lineage."""
-    shared_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def inspected_files(spark: SparkSession, landed: DataFrame,
                     landing_root: str = validate.LANDING_ROOT) -> DataFrame:
     """Per-file verdicts of every raw file, computed once and checkpointed."""
-    return checkpointed(spark, validate.inspect_files(landed, landing_root))
+    return checkpointed(validate.inspect_files(landed, landing_root))
 
 
 def build_manifest(spark: SparkSession, landed: DataFrame,
                    landing_root: str = validate.LANDING_ROOT) -> DataFrame:
     """The resolved manifest: every raw file with its final status."""
     inspected = inspected_files(spark, landed, landing_root)
-    return checkpointed(spark, validate.resolve_manifest(inspected))
+    return checkpointed(validate.resolve_manifest(inspected))
 
 
 def current_file_bytes(landed: DataFrame, manifest: DataFrame,

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins and coalesces
 # shuffle partitions at runtime; skew-join splitting handles hot keys such
@@ -91,6 +91,16 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for small or aggregated frames that several branches of a plan
+    read, so the work behind them runs once and survives lost executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from logtide.operators import notifications, validate
 from logtide.plans import daily, lake
+from logtide.session import checkpointed
 from logtide.sinks import tables
 
 BATCH_COLUMN = "batch_id"
@@ -175,7 +176,7 @@ def start_lake_stream(files: DataFrame, landed: DataFrame, layout: daily.LakeLay
             return
         cols = validate.MANIFEST_COLUMNS + ["modification_time", "length", "content_sha256"]
         inspected = latest_per_key(spark, inspected_path, "path", cols)
-        manifest = lake.checkpointed(spark, validate.resolve_manifest(inspected))
+        manifest = checkpointed(validate.resolve_manifest(inspected))
         daily.process_days(spark, landed, touched, layout, manifest=manifest)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
