@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import (approx, clients, metrics, normalize, notifications, quality,
-                               reports, runs, validate)
+                               reports, runs, timeline, validate)
 from logtide.operators import archive as archive_ops
 from logtide.plans import daily, lake
 from logtide.session import shared_dir
@@ -100,6 +100,17 @@ def daily_error_services(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_error_services(_logs(spark, folder))
 
 
+def error_burst_windows(spark: SparkSession, folder: str,
+                        minutes: int = timeline.BURST_WINDOW_MINUTES,
+                        min_errors: int = 1) -> DataFrame:
+    return timeline.error_burst_windows(_logs(spark, folder), minutes, min_errors)
+
+
+def ip_sessions(spark: SparkSession, folder: str,
+                gap_minutes: int = timeline.SESSION_GAP_MINUTES) -> DataFrame:
+    return timeline.ip_sessions(_logs(spark, folder), gap_minutes)
+
+
 def investigate_logs(spark: SparkSession, folder: str,
                      ip_addresses: list[str] | None = None,
                      status_codes: list[int] | None = None,
@@ -314,6 +325,15 @@ def stream_normalize_logs(spark: SparkSession, folder: str) -> DataFrame:
         .select(*normalize.LOG_COLUMNS)
 
 
+def stream_error_burst_windows(spark: SparkSession, folder: str,
+                               minutes: int = timeline.BURST_WINDOW_MINUTES,
+                               watermark_minutes: int = 60) -> DataFrame:
+    """Error windows kept current by a stream over the log table's files."""
+    root = shared_dir(spark, "stream-bursts")
+    logs = ingest.table_stream(spark, folder, tables.PROCESSED_LOGS)
+    return ingest.run_error_bursts(spark, logs, root, minutes, watermark_minutes)
+
+
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Gold rows kept current by the landed-file stream."""
     root = shared_dir(spark, "stream-lake")

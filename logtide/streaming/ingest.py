@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from logtide.operators import notifications, validate
+from logtide.operators import notifications, timeline, validate
 from logtide.plans import daily, lake
 from logtide.session import checkpointed
 from logtide.sinks import tables
@@ -43,10 +43,12 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str, key: str | list[str],
+                   columns: list[str]) -> DataFrame:
     """Resolve a batch-partitioned table: the row of the latest batch per key."""
     df = spark.read.parquet(path)
-    return (df.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("r"))
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("r"))
             .select("r.*"))
 
 
@@ -154,6 +156,46 @@ def run_object_state(spark: SparkSession, events: DataFrame, root: str) -> DataF
     return latest_per_key(spark, f"{root}/state", "object_key", OBJECT_STATE_COLUMNS)
 
 
+def start_error_bursts(logs: DataFrame, out_path: str, checkpoint: str,
+                       minutes: int = timeline.BURST_WINDOW_MINUTES,
+                       watermark_minutes: int = 60,
+                       available_now: bool = True) -> StreamingQuery:
+    """Count error records per service and tumbling window as log rows stream in.
+
+    Each batch writes the windows it changed with their running counts, so
+    the latest batch per window holds its count.  The watermark trails the
+    newest event time seen by ``watermark_minutes``: windows older than that
+    are final and leave the state store, which keeps state bounded by the
+    windows still open.  An error row that arrives after its window closed
+    is dropped by the stream; the batch report over the log table counts it.
+    """
+    errors = (logs.where((F.col("log_type") == "error") & F.col("event_timestamp").isNotNull())
+              .withWatermark("event_timestamp", f"{int(watermark_minutes)} minutes"))
+    counts = timeline.burst_counts(errors, minutes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select("app_name", F.col("w.start").alias("window_start"),
+                                  F.col("w.end").alias("window_end"), "errors"),
+                     out_path, batch_id)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+BURST_COLUMNS = ["app_name", "window_start", "window_end", "errors"]
+
+
+def run_error_bursts(spark: SparkSession, logs: DataFrame, root: str,
+                     minutes: int = timeline.BURST_WINDOW_MINUTES,
+                     watermark_minutes: int = 60) -> DataFrame:
+    """Run the error-window stream until the available log rows are consumed."""
+    _run(start_error_bursts(logs, f"{root}/bursts", f"{root}/checkpoints/bursts",
+                            minutes=minutes, watermark_minutes=watermark_minutes))
+    return latest_per_key(spark, f"{root}/bursts", ["app_name", "window_start"], BURST_COLUMNS)
+
+
 def start_lake_stream(files: DataFrame, landed: DataFrame, layout: daily.LakeLayout,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep logs, rejects, run summaries and gold current as files land.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtide.operators import metrics, quality, reports
+from logtide.operators import metrics, quality, reports, timeline
 from logtide.sources.tables import read_processed_logs
 
 from .conftest import duck_for
@@ -49,6 +49,8 @@ CASES = {
     "rows_outside_partition_day": (quality.rows_outside_partition_day,
                                    quality.ROWS_OUTSIDE_PARTITION_DAY_SQL),
     "dedupe_log_rows": (quality.dedupe_log_rows, quality.DEDUPE_LOG_ROWS_SQL),
+    "error_burst_windows": (timeline.error_burst_windows, timeline.ERROR_BURST_WINDOWS_SQL),
+    "ip_sessions": (timeline.ip_sessions, timeline.IP_SESSIONS_SQL),
 }
 
 ORDERED = {"request_trend", "daily_error_rate", "requests_per_app"}
