@@ -111,6 +111,11 @@ def ip_sessions(spark: SparkSession, folder: str,
     return timeline.ip_sessions(_logs(spark, folder), gap_minutes)
 
 
+def ip_session_features(spark: SparkSession, folder: str,
+                        gap_minutes: int = timeline.SESSION_GAP_MINUTES) -> DataFrame:
+    return timeline.ip_session_features(_logs(spark, folder), gap_minutes)
+
+
 def investigate_logs(spark: SparkSession, folder: str,
                      ip_addresses: list[str] | None = None,
                      status_codes: list[int] | None = None,

@@ -18,6 +18,13 @@ out; everything else is counted.
   aggregate to (IP, slot), and the ordered pass runs over slot rows, of
   which an IP has at most (time span / gap) however many requests it
   sends.
+* ``ip_session_features`` summarizes those sessions per IP and UTC day of
+  the session start (count, requests, median and longest length, requests
+  per session), the per-day shape that separates a crawler's many short
+  sessions from a person's few long ones.  Consecutive sessions of an IP
+  are more than a gap apart, so one (IP, day) holds at most
+  ``24 * 60 / gap + 1`` sessions and the exact median is taken over that
+  bounded set.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ BURST_WINDOW_MINUTES = 5
 SESSION_GAP_MINUTES = 30
 
 _MICROS_PER_MINUTE = 60_000_000
+_MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
 
 
 def _placed() -> Column:
@@ -71,14 +79,8 @@ GROUP BY ALL
 """
 
 
-def ip_sessions(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """One row per session of each client IP's access requests.
-
-    ``session_number`` counts an IP's sessions from 1 in time order;
-    ``duration_seconds`` is the time from the first to the last request of
-    the session (0 for a single request).  Requests without a client IP
-    are not attributed to any client and are left out.
-    """
+def _session_spans(logs: DataFrame, gap_minutes: int) -> DataFrame:
+    """``ip_address, session_number, first_us, last_us, requests`` per session."""
     gap = int(gap_minutes) * _MICROS_PER_MINUTE
     t = F.unix_micros(F.col("event_timestamp"))
     slots = (logs.where((F.col("log_type") == "access") & F.col("ip_address").isNotNull()
@@ -93,7 +95,18 @@ def ip_sessions(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Data
                     in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return (numbered.groupBy("ip_address", "session_number")
             .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
-                 F.sum("requests").alias("requests"))
+                 F.sum("requests").alias("requests")))
+
+
+def ip_sessions(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per session of each client IP's access requests.
+
+    ``session_number`` counts an IP's sessions from 1 in time order;
+    ``duration_seconds`` is the time from the first to the last request of
+    the session (0 for a single request).  Requests without a client IP
+    are not attributed to any client and are left out.
+    """
+    return (_session_spans(logs, gap_minutes)
             .select("ip_address", "session_number",
                     F.timestamp_micros("first_us").alias("session_start"),
                     F.timestamp_micros("last_us").alias("session_end"),
@@ -121,3 +134,32 @@ SELECT ip_address, CAST(session_number AS BIGINT) AS session_number,
        (max(t) - min(t)) / 1e6 AS duration_seconds, CAST(count(*) AS BIGINT) AS requests
 FROM n GROUP BY ip_address, session_number
 """
+
+
+def ip_session_features(logs: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per client IP and UTC day of session start, the shape of its sessions.
+
+    Columns: ``ip_address, session_day, sessions, requests,
+    median_session_seconds, max_session_seconds, requests_per_session``.
+    A session that crosses midnight counts on the day it started.  The
+    median interpolates between the two middle sessions of an even count.
+    """
+    seconds = (F.col("last_us") - F.col("first_us")) / 1e6
+    day = F.date_from_unix_date(F.floor(F.col("first_us") / _MICROS_PER_DAY).cast("int"))
+    return (_session_spans(logs, gap_minutes)
+            .groupBy("ip_address", day.alias("session_day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("requests").alias("requests"),
+                 F.median(seconds).alias("median_session_seconds"),
+                 F.max(seconds).alias("max_session_seconds"))
+            .withColumn("requests_per_session", F.col("requests") / F.col("sessions")))
+
+
+IP_SESSION_FEATURES_SQL = f"""
+SELECT ip_address, CAST(session_start AS DATE) AS session_day,
+       CAST(count(*) AS BIGINT) AS sessions, CAST(sum(requests) AS BIGINT) AS requests,
+       median(duration_seconds) AS median_session_seconds,
+       max(duration_seconds) AS max_session_seconds,
+       sum(requests) / count(*) AS requests_per_session
+FROM ({IP_SESSIONS_SQL}) AS s
+GROUP BY ALL
+"""

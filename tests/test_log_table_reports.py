@@ -51,6 +51,7 @@ CASES = {
     "dedupe_log_rows": (quality.dedupe_log_rows, quality.DEDUPE_LOG_ROWS_SQL),
     "error_burst_windows": (timeline.error_burst_windows, timeline.ERROR_BURST_WINDOWS_SQL),
     "ip_sessions": (timeline.ip_sessions, timeline.IP_SESSIONS_SQL),
+    "ip_session_features": (timeline.ip_session_features, timeline.IP_SESSION_FEATURES_SQL),
 }
 
 ORDERED = {"request_trend", "daily_error_rate", "requests_per_app"}

@@ -100,6 +100,39 @@ def test_ip_sessions_other_gap(spark):
     assert_same_rows(actual, brute_sessions(ROWS, dt.timedelta(minutes=7)))
 
 
+def brute_session_features(rows, gap=GAP):
+    by_day = defaultdict(list)
+    for ip, _, start, _, seconds, n in brute_sessions(rows, gap):
+        by_day[(ip, start.date())].append((seconds, n))
+    out = []
+    for (ip, day), sessions in by_day.items():
+        lengths = sorted(s for s, _ in sessions)
+        mid = len(lengths) // 2
+        median = lengths[mid] if len(lengths) % 2 else (lengths[mid - 1] + lengths[mid]) / 2
+        requests = sum(n for _, n in sessions)
+        out.append((ip, day, len(sessions), requests, median, lengths[-1],
+                    requests / len(sessions)))
+    return out
+
+
+def test_ip_session_features_equal_brute_force(spark):
+    logs = spark.createDataFrame(ROWS, SCHEMA)
+    actual = timeline.ip_session_features(logs).collect()
+    assert_same_rows(actual, brute_session_features(ROWS))
+    # The session that crosses midnight counts on the day it started.
+    first_ip = sorted((r.session_day, r.sessions, r.requests)
+                      for r in actual if r.ip_address == "10.0.0.1")
+    assert first_ip == [(dt.date(2024, 11, 29), 1, 2), (dt.date(2024, 11, 30), 2, 3)]
+    pre_epoch = [r.session_day for r in actual if r.ip_address == "10.0.0.3"]
+    assert sorted(pre_epoch) == [dt.date(1969, 12, 31), dt.date(1970, 1, 1)]
+
+
+def test_ip_session_features_other_gap(spark):
+    logs = spark.createDataFrame(ROWS, SCHEMA)
+    actual = timeline.ip_session_features(logs, gap_minutes=7).collect()
+    assert_same_rows(actual, brute_session_features(ROWS, dt.timedelta(minutes=7)))
+
+
 def test_ip_sessions_order_rows_of_slots_only(spark, sf001):
     from logtide.sources.tables import read_processed_logs
     plan = timeline.ip_sessions(read_processed_logs(spark, sf001))._jdf.queryExecution() \
@@ -110,6 +143,15 @@ def test_ip_sessions_order_rows_of_slots_only(spark, sf001):
     assert "partial_count" in plan
 
 
+
+def test_session_features_reuse_the_ip_partitioning(spark, sf001):
+    from logtide.sources.tables import read_processed_logs
+    plan = timeline.ip_session_features(read_processed_logs(spark, sf001))._jdf \
+        .queryExecution().executedPlan().toString()
+    # Grouping by (IP, day) is satisfied by the hash partitioning on IP.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_error_bursts_equal_brute_force(spark):
     logs = spark.createDataFrame(ROWS, SCHEMA)
     assert_same_rows(timeline.error_burst_windows(logs).collect(), brute_bursts(ROWS))
