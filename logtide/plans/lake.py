@@ -36,6 +36,16 @@ def build_manifest(spark: SparkSession, landed: DataFrame,
     return checkpointed(validate.resolve_manifest(inspected))
 
 
+def manifest_from_verdicts(inspected: DataFrame) -> DataFrame:
+    """The resolved manifest from per-file verdicts computed earlier.
+
+    ``inspected`` has the columns of ``validate.inspect_files`` -- the
+    verdicts the file-ingest stream keeps as files land -- so a scheduled
+    run resolves corrections and duplicates without re-reading any file.
+    """
+    return checkpointed(validate.resolve_manifest(inspected))
+
+
 def current_file_bytes(landed: DataFrame, manifest: DataFrame,
                        days: DataFrame | None = None) -> DataFrame:
     """``path, format, event_date, content`` of current files, optionally of some days.

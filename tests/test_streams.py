@@ -46,6 +46,31 @@ def test_file_ingest_split_and_restarted_equals_batch(spark, sf0001, tmp_path):
     assert_same_rows(again, expected)
 
 
+def test_daily_run_from_ingest_verdicts_equals_full_run(spark, sf0001, tmp_path):
+    schema = _split_landed(spark, sf0001, str(tmp_path / "landed"))
+    root = str(tmp_path / "ingest")
+    ingest.run_file_ingest(spark, _stream_of(spark, schema, str(tmp_path / "landed")), root)
+    verdicts = ingest.file_ingest_manifest(spark, f"{root}/manifest")
+    landed = tables.read_landed_files(spark, sf0001)
+    day = (verdicts.where(F.col("status") == validate.VALIDATED).groupBy("event_date").count()
+           .orderBy(F.desc("count"), "event_date").first().event_date)
+    full_layout = daily.LakeLayout(str(tmp_path / "full"))
+    full = daily.daily_run(spark, landed, day.isoformat(), full_layout).collect()
+    given_layout = daily.LakeLayout(str(tmp_path / "given"))
+    given = daily.daily_run(spark, landed, day.isoformat(), given_layout,
+                            inspected=verdicts).collect()
+    assert_same_rows(given, full)
+    assert full[0].total_requests + full[0].total_errors > 0
+    for layout in (full_layout, given_layout):
+        assert spark.read.parquet(layout.logs).count() > 0
+    assert_same_rows(spark.read.parquet(given_layout.logs).collect(),
+                     spark.read.parquet(full_layout.logs).collect())
+    days = spark.createDataFrame([(day,)], "date date")
+    backfilled = daily.backfill(spark, landed, days, daily.LakeLayout(str(tmp_path / "bf")),
+                                inspected=verdicts).collect()
+    assert_same_rows(backfilled, full)
+
+
 def test_lake_stream_equals_batch_normalization(spark, sf0001, tmp_path):
     schema = _split_landed(spark, sf0001, str(tmp_path / "landed"))
     landed = tables.read_landed_files(spark, sf0001)
