@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtide.operators import metrics, quality, reports, timeline
+from logtide.operators import approx, metrics, quality, reports, timeline
 from logtide.sources.tables import read_processed_logs
 
 from .conftest import duck_for
@@ -52,6 +52,7 @@ CASES = {
     "error_burst_windows": (timeline.error_burst_windows, timeline.ERROR_BURST_WINDOWS_SQL),
     "ip_sessions": (timeline.ip_sessions, timeline.IP_SESSIONS_SQL),
     "ip_session_features": (timeline.ip_session_features, timeline.IP_SESSION_FEATURES_SQL),
+    "approx_heavy_hitter_ips": (approx.heavy_hitter_ips, approx.HEAVY_HITTER_IPS_SQL),
 }
 
 ORDERED = {"request_trend", "daily_error_rate", "requests_per_app"}
