@@ -62,7 +62,8 @@ class PieceEncoder:
         """Encode new pieces; one that ends in a mark after a letter is its word's ids and the mark's."""
         known = self.known
         marked = {piece for piece in new if piece[-1:] in (".", ",") and piece[-2:-1].isalpha()}
-        plain = list({part for piece in marked for part in (piece[:-1], piece[-1])} - known.keys() | new - marked)
+        plain = list({part for piece in marked for part in (piece[:-1], piece[-1]) if part not in known}
+                     | new - marked)
         for start in range(0, len(plain), 1000):
             some = plain[start:start + 1000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False),
