@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,35 +43,48 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        self.to_alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        pieces = _BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        pieces[1:] = [" " + piece for piece in pieces[1:]]
-        known = self.known
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        new = {piece for piece in pieces if piece not in known}
-        if new:
-            self._learn(new)
-        return b"".join([known[piece] for piece in pieces])
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new pieces; one that ends in a mark after a letter is its word's ids and the mark's."""
-        known = self.known
-        marked = {piece for piece in new if piece[-1:] in (".", ",") and piece[-2:-1].isalpha()}
-        plain = list({part for piece in marked for part in (piece[:-1], piece[-1]) if part not in known}
-                     | new - marked)
-        for start in range(0, len(plain), 1000):
-            some = plain[start:start + 1000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False),
-                                    strict=True):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
+        """The ids of a space and the piece."""
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [_BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
+        first = self._ids([pieces.pop(0) for pieces in split])
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        self._learn([piece for piece in set().union(*split) if piece not in self.known])
+        return [start + b"".join(map(self.known.__getitem__, pieces))
+                for start, pieces in zip(first, split, strict=True)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces.
+
+        A piece of letters is one word to the tokenizer and goes straight to its
+        model; one that ends in a mark after letters has its word's ids and the
+        mark's.
+        """
+        marked = [piece for piece in new if piece[-1:] in (".", ",") and piece[:-1].isalpha()]
+        plain = {piece[:-1] for piece in marked if piece[:-1] not in self.known}.union(new).difference(marked)
+        words = [piece for piece in plain if piece.isalpha()]
+        if words:
+            newline = self.to_alphabet("\n")[0][0]
+            spelled = self.to_alphabet("\n".join([" " + word for word in words]))[0][0].split(newline)
+            for word, letters in zip(words, spelled, strict=True):
+                self.known[word] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        others = list(plain.difference(words))
+        self.known.update(zip(others, self._ids([" " + piece for piece in others]), strict=True))
+        marks = dict(zip(".,", self._ids([".", ","]), strict=True))
         for piece in marked:
-            known[piece] = known[piece[:-1]] + known[piece[-1]]
+            self.known[piece] = self.known[piece[:-1]] + marks[piece[-1]]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -93,10 +107,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in slices(batches):
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                encoded = encoder.encode([text.as_py().decode("utf-8", "replace") for text in batch.column(1)])
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                     if not first:
                         first.append(doc_id)
-                    yield doc_id, np.frombuffer(encoder.encode(text.as_py().decode("utf-8", "replace")) + end, "<u4")
+                    yield doc_id, np.frombuffer(ids + end, "<u4")
 
         uri, out = shared_files.create(folder, ".ids")
         with out:
