@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.llm import decontamination, mixing, quality_rules, simhash_dedup, token_files
+from logtide.llm import (credentials, decontamination, license_templates, main_text, mixing, quality_rules,
+                         simhash_dedup, token_files, url_templates, warc_archive)
 from logtide.llm.tables import read_table
 
 
@@ -19,6 +20,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that documents name or quote, to leave out text that may not be used."""
+    return license_templates.license_scan(read_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, keys and other parts of credentials in documents, to be masked."""
+    return credentials.secret_scan(read_table(spark, folder, "documents"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix by source weights takes each document, and the words that gives."""
     return mixing.mix_sizes(read_table(spark, folder, "documents"))
@@ -37,6 +48,21 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                                               read_table(spark, folder, "benchmark"))
 
 
+def archive_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as compressed WARC files and describe what reading them back gives."""
+    return warc_archive.archive_digest(read_table(spark, folder, "pages"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    return main_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to allow or block by their URL."""
+    return url_templates.url_verdicts(read_table(spark, folder, "pages"))
+
+
 def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize all documents into packed binary files and describe what reading them back gives."""
     return token_files.token_file_digest(read_table(spark, folder, "documents"), tokenizer_file())

@@ -22,7 +22,7 @@ def create(folder: str, suffix: str) -> tuple[str, Any]:
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, path = _located(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return uri, system.open_output_stream(path, buffer_size=1 << 20)
+    return uri, system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_for_reading(uri: str) -> Any:
