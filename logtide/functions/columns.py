@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 ISO_EVENT_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 # Error times must match yyyy-MM-dd'T'HH:mm:ss'Z' exactly.
-STRICT_ERROR_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+STRICT_ERROR_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 
 # A zone right after a time of day: 'Z' or a numeric offset.
-ZONED_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)$"
+ZONED_TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)\z"
 
 # A time of day given to the minute and followed directly by its zone;
 # Spark's cast needs seconds there, so ':00' is inserted before the zone.
@@ -90,8 +90,11 @@ def landing_key(path: Column, root: str) -> Column:
 
 
 def url_decode_key(key: Column) -> Column:
-    """Decode a notification key: '+' is a space and %XX are UTF-8 bytes."""
-    return F.try_url_decode(key)
+    """Decode a notification key: '+' is a space and %XX are UTF-8 bytes.
+
+    A '%' that begins no escape stands for itself.
+    """
+    return F.url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def spread_files(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:

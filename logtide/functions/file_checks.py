@@ -14,8 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import json
+import re
 import xml.etree.ElementTree as ET
 import zlib
+from collections.abc import Iterator
 
 # Rejection reasons, in the order the checks run.
 UNSUPPORTED_TYPE = "unsupported_type"
@@ -26,54 +28,10 @@ NO_TIMESTAMP = "no_timestamp"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-class _Malformed(Exception):
-    pass
-
-
-def event_date_of(stamp: object) -> dt.date | None:
-    """The calendar date of an ISO 8601 time as written.
-
-    Every 'Z' is removed first; an offset is parsed but not applied.
-    Anything that is not an ISO date or date-time string gives None.
-    """
-    if not isinstance(stamp, str):
-        return None
-    try:
-        return dt.datetime.fromisoformat(stamp.replace("Z", "")).date()
-    except ValueError:
-        return None
-
-
-def _first_ndjson_time(text: str) -> object:
-    for line in text.splitlines():
-        if not line.strip():
-            continue
-        try:
-            obj = json.loads(line)
-        except ValueError as exc:
-            raise _Malformed from exc
-        if not isinstance(obj, dict):
-            raise _Malformed
-        stamp = obj.get("timestamp")
-        if stamp:
-            return stamp
-    return None
-
-
-def _first_array_time(text: str) -> object:
-    try:
-        records = json.loads(text)
-    except ValueError as exc:
-        raise _Malformed from exc
-    if not isinstance(records, list):
-        raise _Malformed
-    for obj in records:
-        if not isinstance(obj, dict):
-            raise _Malformed
-        stamp = obj.get("timestamp")
-        if stamp:
-            return stamp
-    return None
+# The field of a record that holds its time.
+TIME_FIELDS = {"ndjson": "timestamp", "json_gzip": "timestamp", "xml_errors": "errorTime"}
+# What ends a line of NDJSON; other Unicode separators may stand inside a value.
+LINE_BREAK = r"\r\n|\r|\n"
 
 
 def error_elements(root: ET.Element) -> list[ET.Element]:
@@ -81,54 +39,63 @@ def error_elements(root: ET.Element) -> list[ET.Element]:
     return [el for el in root.iter("error") if el is not root]
 
 
-def _first_xml_time(text: str) -> object:
-    try:
-        root = ET.fromstring(text)
-    except ET.ParseError as exc:
-        raise _Malformed from exc
-    for el in error_elements(root):
-        stamp = el.findtext("errorTime")
-        if stamp:
-            return stamp
-    return None
-
-
-_FIRST_TIME = {"ndjson": _first_ndjson_time, "json_gzip": _first_array_time,
-               "xml_errors": _first_xml_time}
+def parsed_records(fmt: str, text: str) -> Iterator[object]:
+    """The records of a file in order; NDJSON lines are parsed only as far as they are read."""
+    if fmt == "ndjson":
+        yield from (json.loads(line) for line in re.split(LINE_BREAK, text) if line.strip())
+    elif fmt == "xml_errors":
+        yield from xml_error_records(text)
+    else:
+        array = json.loads(text)
+        yield from array if isinstance(array, list) else [None]
 
 
 def file_verdict(fmt: str | None, content: bytes | None) -> tuple[dt.date | None, str | None]:
-    """``(event_date, None)`` for an accepted file, ``(None, reason)`` otherwise."""
-    if fmt not in _FIRST_TIME:
+    """``(event_date, None)`` for an accepted file, ``(None, reason)`` otherwise.
+
+    The first record with a time decides; every record up to it must be an
+    object.  The date counts as written: no offset is applied.
+    """
+    if fmt not in TIME_FIELDS:
         return None, UNSUPPORTED_TYPE
-    data = content or b""
-    if fmt == "json_gzip":
-        try:
-            data = gzip.decompress(data)
-        except (OSError, EOFError, zlib.error):
-            return None, BAD_GZIP
+    if fmt == "json_gzip" and not content:
+        return None, BAD_GZIP
     try:
-        text = data.decode("utf-8")
+        for record in parsed_records(fmt, _text(fmt, content or b"")):
+            if not isinstance(record, dict):
+                return None, MALFORMED
+            if time := record.get(TIME_FIELDS[fmt]):
+                return dt.datetime.fromisoformat(time.replace("Z", "")).date(), None
+    except (OSError, EOFError, zlib.error):
+        return None, BAD_GZIP
     except UnicodeDecodeError:
         return None, BAD_ENCODING
-    try:
-        stamp = _FIRST_TIME[fmt](text)
-    except (_Malformed, RecursionError):
+    except (json.JSONDecodeError, ET.ParseError, RecursionError):
         return None, MALFORMED
-    if not stamp:
-        return None, NO_TIMESTAMP
-    day = event_date_of(stamp)
-    if day is None:
+    except (ValueError, AttributeError, TypeError):  # not a date, or not even text
         return None, BAD_TIMESTAMP
-    return day, None
+    return None, NO_TIMESTAMP
+
+
+def _text(fmt: str, content: bytes) -> str:
+    return (gzip.decompress(content) if fmt == "json_gzip" else content).decode("utf-8")
 
 
 def inflate_text(fmt: str | None, content: bytes | None) -> str | None:
-    """The UTF-8 text of an accepted file, gunzipped for ``json_gzip``."""
+    """The UTF-8 text of an accepted file, gunzipped for ``json_gzip``.
+
+    Spark reads an array's elements as text, which would make a string that
+    holds JSON look like an object; such strings get quotes of their own.
+    """
     if content is None:
         return None
-    data = gzip.decompress(content) if fmt == "json_gzip" else content
-    return data.decode("utf-8")
+    text = _text(fmt, content)
+    if fmt == "json_gzip":
+        array = json.loads(text)
+        if any(isinstance(element, str) for element in array):
+            return json.dumps([json.dumps(element, ensure_ascii=False) if isinstance(element, str) else element
+                               for element in array], ensure_ascii=False)
+    return text
 
 
 def xml_error_records(text: str | None) -> list[dict] | None:

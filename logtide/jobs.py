@@ -20,6 +20,7 @@ from logtide.operators import (approx, clients, metrics, normalize, notification
 from logtide.operators import archive as archive_ops
 from logtide.plans import daily, lake
 from logtide.session import shared_dir
+from logtide.sinks.tables import DAY_PARTITIONS, LOGS_PARTITIONS
 from logtide.sources import tables
 from logtide.streaming import ingest
 
@@ -37,11 +38,18 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_landed_files(spark, folder)
 
 
+def _written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """Write a table to a fresh folder of the shared one and read it back."""
+    path = f"{shared_dir(df.sparkSession, 'lake')}/{name}"
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Gold and its long forms ----------------------------------------------------
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """One gold metrics row per day of the log table."""
-    return metrics.daily_activity(_logs(spark, folder))
+    return _written(metrics.daily_activity(_logs(spark, folder)), "daily_activity", *DAY_PARTITIONS)
 
 
 def device_requests_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,16 +214,18 @@ def stuck_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 # File validation and the manifest --------------------------------------------------------
 
 def validate_route_files(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.validate_route_files(_landed(spark, folder))
+    return _written(validate.validate_route_files(_landed(spark, folder)), "manifest")
 
 
 def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated files after corrections, from the manifest table with its updated statuses."""
     inspected = lake.inspected_files(spark, _landed(spark, folder))
-    return validate.apply_corrections(inspected)
+    return _written(validate.apply_corrections(inspected), "manifest")
 
 
 def resolve_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
-    manifest = lake.build_manifest(spark, _landed(spark, folder))
+    """Files with repeated bytes, from the manifest table with its updated statuses."""
+    manifest = _written(lake.build_manifest(spark, _landed(spark, folder)), "manifest")
     return (manifest.where(F.col("kept_path").isNotNull())
             .select("path", "content_sha256", "status", "kept_path"))
 
@@ -228,28 +238,31 @@ def archive_lineage(spark: SparkSession, folder: str, run_id: str = "run-0001",
                     ingest_ts: str = "2024-12-31T00:00:00Z") -> DataFrame:
     landed = _landed(spark, folder)
     manifest = lake.build_manifest(spark, landed)
-    return archive_ops.archive_rows(landed, manifest, run_id, ingest_ts)
+    return _written(archive_ops.archive_rows(landed, manifest, run_id, ingest_ts), "archive")
 
 
 # Normalization from landed files ----------------------------------------------------------
 
 def normalize_landed_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.kept_logs(lake.landed_records(spark, _landed(spark, folder)))
+    records = lake.landed_records(spark, _landed(spark, folder))
+    return _written(normalize.kept_logs(records), "logs", *LOGS_PARTITIONS)
 
 
 def normalize_landed_logs_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.kept_logs(lake.landed_records(spark, _landed(spark, folder), strict=True))
+    records = lake.landed_records(spark, _landed(spark, folder), strict=True)
+    return _written(normalize.kept_logs(records), "logs", *LOGS_PARTITIONS)
 
 
 def rejected_log_rows(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return normalize.rejected_rows(lake.landed_records(spark, _landed(spark, folder), strict))
+    records = lake.landed_records(spark, _landed(spark, folder), strict)
+    return _written(normalize.rejected_rows(records), "rejected_rows", *DAY_PARTITIONS)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     landed = _landed(spark, folder)
     manifest = lake.build_manifest(spark, landed)
     records = lake.landed_records(spark, landed, False, manifest)
-    return normalize.run_summary(records, lake.current_days(manifest))
+    return _written(normalize.run_summary(records, lake.current_days(manifest)), "run_summary")
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +279,8 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     days = lake.current_days(manifest).select(F.col("event_date").alias("date"))
     daily.process_days(spark, landed, days, layout, manifest=manifest)
     return quality.reconcile_counts(
-        spark.read.parquet(layout.run_summary), spark.read.parquet(layout.rejected_rows),
+        spark.read.parquet(layout.run_summary),
+        spark.read.schema(normalize.REJECT_SCHEMA).parquet(layout.rejected_rows),
         spark.read.parquet(layout.logs), spark.read.parquet(layout.daily_activity))
 
 
@@ -284,18 +298,29 @@ def backfill_requested_days(spark: SparkSession, folder: str) -> DataFrame:
     return daily.backfill(spark, _landed(spark, folder), dates, layout)
 
 
+def _history(spark: SparkSession, folder: str) -> daily.LakeLayout:
+    """The historical log table as a partitioned table of its own, whose days can be replaced."""
+    layout = daily.LakeLayout(shared_dir(spark, "lake"))
+    (_logs(spark, folder).select(*normalize.LOG_COLUMNS).write
+     .partitionBy(*LOGS_PARTITIONS).parquet(layout.logs))
+    return layout
+
+
 def replace_days_in_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The historical log table with every landed day replaced by fresh rows."""
-    landed = _landed(spark, folder)
-    manifest = lake.build_manifest(spark, landed)
-    replaced = daily.tables.day_tuples(
-        lake.current_days(manifest).select(F.col("event_date").alias("date")))
-    new_logs = normalize.kept_logs(lake.landed_records(spark, landed, False, manifest))
-    return daily.merged_logs(_logs(spark, folder), new_logs, replaced)
+    """The historical log table with every landed day replaced by fresh rows; other days' files stay."""
+    layout = _history(spark, folder)
+    daily.merge_days_into_logs(spark, _landed(spark, folder), layout.logs)
+    return spark.read.schema(normalize.LOG_SCHEMA).parquet(layout.logs).select(*normalize.LOG_COLUMNS)
 
 
 def refresh_gold_after_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.daily_activity(replace_days_in_logs(spark, folder))
+    """The gold table after a merge: only rows of replaced days are computed again."""
+    layout = _history(spark, folder)
+    gold = metrics.daily_activity(_logs(spark, folder))
+    gold.write.partitionBy(*DAY_PARTITIONS).parquet(layout.daily_activity)
+    replaced = daily.merge_days_into_logs(spark, _landed(spark, folder), layout.logs)
+    daily.refresh_gold(spark, layout.logs, layout.daily_activity, replaced)
+    return spark.read.schema(gold.schema).parquet(layout.daily_activity).select(*gold.columns)
 
 
 # Streams ----------------------------------------------------------------------------------
@@ -311,7 +336,7 @@ def event_triggered_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validate files as their creation notices stream in."""
     root = shared_dir(spark, "stream-events")
     events = ingest.table_stream(spark, folder, tables.OBJECT_EVENTS)
-    return ingest.run_event_validation(spark, events, _landed(spark, folder), root)
+    return ingest.run_event_validation(spark, events, lambda: _landed(spark, folder), root)
 
 
 def object_state_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,23 +350,22 @@ def stream_normalize_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The log table kept current by the landed-file stream."""
     root = shared_dir(spark, "stream-lake")
     files = ingest.table_stream(spark, folder, tables.LANDED_FILES)
-    layout = ingest.run_lake_stream(spark, files, _landed(spark, folder), root)
+    layout = ingest.run_lake_stream(spark, files, lambda: _landed(spark, folder), root)
     return spark.read.schema(normalize.LOG_SCHEMA).parquet(layout.logs) \
         .select(*normalize.LOG_COLUMNS)
 
 
 def stream_error_burst_windows(spark: SparkSession, folder: str,
-                               minutes: int = timeline.BURST_WINDOW_MINUTES,
-                               watermark_minutes: int = 60) -> DataFrame:
+                               minutes: int = timeline.BURST_WINDOW_MINUTES) -> DataFrame:
     """Error windows kept current by a stream over the log table's files."""
     root = shared_dir(spark, "stream-bursts")
     logs = ingest.table_stream(spark, folder, tables.PROCESSED_LOGS)
-    return ingest.run_error_bursts(spark, logs, root, minutes, watermark_minutes)
+    return ingest.run_error_bursts(spark, logs, root, minutes)
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Gold rows kept current by the landed-file stream."""
     root = shared_dir(spark, "stream-lake")
     files = ingest.table_stream(spark, folder, tables.LANDED_FILES)
-    layout = ingest.run_lake_stream(spark, files, _landed(spark, folder), root)
+    layout = ingest.run_lake_stream(spark, files, lambda: _landed(spark, folder), root)
     return spark.read.parquet(layout.daily_activity).select(*metrics.GOLD_COLUMNS)

@@ -55,6 +55,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 
+REJECT_SCHEMA = ("source_path string, raw_format string, reason string, raw_record string, "
+                 "year int, month int, day int")
 REJECT_COLUMNS = ["source_path", "raw_format", "reason", "raw_record", "year", "month", "day"]
 
 # Declared read schema of an access record; every field is read as text
@@ -72,7 +74,6 @@ BAD_TIMESTAMP = "bad_timestamp"
 MISSING_IP = "missing_ip"
 BAD_STATUS = "bad_status"
 
-LINE_BREAK = r"\r\n|\r|\n"
 
 _XML_RECORD = T.ArrayType(T.StructType([
     T.StructField("errorTime", T.StringType()), T.StructField("clientIp", T.StringType()),
@@ -121,7 +122,7 @@ def file_records(files: DataFrame) -> DataFrame:
     fmt = F.col("format")
     gz, xml = fmt == "json_gzip", fmt == "xml_errors"
     plain = F.decode(F.col("content"), "UTF-8")
-    json_parts = (F.when(fmt == "ndjson", F.split(plain, LINE_BREAK))
+    json_parts = (F.when(fmt == "ndjson", F.split(plain, file_checks.LINE_BREAK))
                   .when(gz, F.from_json(_inflate_udf(fmt, F.when(gz, F.col("content"))),
                                         "array<string>")))
     no_xml = F.lit(None).cast(_XML_FIELDS)
@@ -149,6 +150,19 @@ def _first_failed_rule(corrupt: Column | None, strict: bool) -> Column:
     return rule
 
 
+def _parsed_record(text: Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else; otherwise NULL.
+
+    The parser would ignore what follows an object, so the text is parsed as the
+    first of two elements of an array.
+    """
+    schema = f"array<struct<{ACCESS_RECORD_SCHEMA.replace(' string', ':string').replace(', ', ',')}>>"
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {
+        "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+    return F.when(text.rlike(r"^\s*\{") & (F.size(elements) == 2), elements[0])
+
+
 def normalized_records(files: DataFrame, strict: bool = False) -> DataFrame:
     """Every record of the given current files, normalized, with ``reason``.
 
@@ -161,8 +175,7 @@ def normalized_records(files: DataFrame, strict: bool = False) -> DataFrame:
     records = file_records(files)
     is_xml = F.col("format") == "xml_errors"
     parsed = records.withColumn(
-        "j", F.when(~is_xml, F.from_json("record", ACCESS_RECORD_SCHEMA,
-                                         {"columnNameOfCorruptRecord": "_corrupt_record"})))
+        "j", F.when(~is_xml, _parsed_record(F.col("record"))))
     corrupt = ~is_xml & (F.col("record").isNull() | F.col("j").isNull()
                          | F.col("j._corrupt_record").isNotNull())
 

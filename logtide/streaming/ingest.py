@@ -16,6 +16,8 @@ a batch rerun of the day would give.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -30,13 +32,12 @@ BATCH_COLUMN = "batch_id"
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the lake folder read as a stream of its Parquet files."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader: DataStreamReader = (spark.readStream.schema(schema)
-                                .option("pathGlobFilter", f"{name}.parquet"))
+    """A table of the lake folder, one file or a folder of part files, read as a stream of its files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader: DataStreamReader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path}*")  # a pattern may match a single file, a plain path may not
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -84,15 +85,16 @@ def run_file_ingest(spark: SparkSession, files: DataFrame, root: str,
     return file_ingest_manifest(spark, f"{root}/manifest").select(*validate.MANIFEST_COLUMNS)
 
 
-def start_event_validation(events: DataFrame, landed: DataFrame, out_path: str,
+def start_event_validation(events: DataFrame, read_landed: Callable[[], DataFrame], out_path: str,
                            checkpoint: str, landing_root: str = validate.LANDING_ROOT,
                            available_now: bool = True) -> StreamingQuery:
     """Validate each raw file once, when a creation notice for its key arrives.
 
     Keys of other prefixes, keys without a listed file, and keys handled in
-    an earlier batch (redeliveries) add nothing.
+    an earlier batch (redeliveries) add nothing.  Every batch lists the landed
+    files anew with ``read_landed``, so it sees those that came meanwhile.
     """
-    spark = landed.sparkSession
+    spark = events.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = (notifications.decoded_events(batch)
@@ -106,7 +108,7 @@ def start_event_validation(events: DataFrame, landed: DataFrame, out_path: str,
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        files = landed.join(keys, "path", "left_semi")
+        files = read_landed().join(keys, "path", "left_semi")
         _write_batch(validate.inspect_files(files, landing_root), out_path, batch_id)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -114,9 +116,9 @@ def start_event_validation(events: DataFrame, landed: DataFrame, out_path: str,
     return writer.start()
 
 
-def run_event_validation(spark: SparkSession, events: DataFrame, landed: DataFrame,
-                         root: str) -> DataFrame:
-    _run(start_event_validation(events, landed, f"{root}/validated",
+def run_event_validation(spark: SparkSession, events: DataFrame,
+                         read_landed: Callable[[], DataFrame], root: str) -> DataFrame:
+    _run(start_event_validation(events, read_landed, f"{root}/validated",
                                 f"{root}/checkpoints/events"))
     cols = validate.MANIFEST_COLUMNS
     return latest_per_key(spark, f"{root}/validated", "path", cols).select(*cols)
@@ -158,45 +160,34 @@ def run_object_state(spark: SparkSession, events: DataFrame, root: str) -> DataF
 
 def start_error_bursts(logs: DataFrame, out_path: str, checkpoint: str,
                        minutes: int = timeline.BURST_WINDOW_MINUTES,
-                       watermark_minutes: int = 60,
                        available_now: bool = True) -> StreamingQuery:
     """Count error records per service and tumbling window as log rows stream in.
 
-    Each batch writes the windows it changed with their running counts, so
-    the latest batch per window holds its count.  The watermark trails the
-    newest event time seen by ``watermark_minutes``: windows older than that
-    are final and leave the state store, which keeps state bounded by the
-    windows still open.  An error row that arrives after its window closed
-    is dropped by the stream; the batch report over the log table counts it.
+    Each batch writes the counts of its own rows and readers add them up, so
+    the stream keeps no state and a row counts however late it arrives.
     """
     errors = (logs.where((F.col("log_type") == "error") & F.col("event_timestamp").isNotNull())
-              .withWatermark("event_timestamp", f"{int(watermark_minutes)} minutes"))
-    counts = timeline.burst_counts(errors, minutes)
+              .select("log_type", "app_name", "event_timestamp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("app_name", F.col("w.start").alias("window_start"),
-                                  F.col("w.end").alias("window_end"), "errors"),
-                     out_path, batch_id)
+        _write_batch(timeline.burst_counts(batch, minutes).select(
+            "app_name", F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"), "errors"), out_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
+    writer = errors.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-BURST_COLUMNS = ["app_name", "window_start", "window_end", "errors"]
-
-
 def run_error_bursts(spark: SparkSession, logs: DataFrame, root: str,
-                     minutes: int = timeline.BURST_WINDOW_MINUTES,
-                     watermark_minutes: int = 60) -> DataFrame:
+                     minutes: int = timeline.BURST_WINDOW_MINUTES) -> DataFrame:
     """Run the error-window stream until the available log rows are consumed."""
-    _run(start_error_bursts(logs, f"{root}/bursts", f"{root}/checkpoints/bursts",
-                            minutes=minutes, watermark_minutes=watermark_minutes))
-    return latest_per_key(spark, f"{root}/bursts", ["app_name", "window_start"], BURST_COLUMNS)
+    _run(start_error_bursts(logs, f"{root}/bursts", f"{root}/checkpoints/bursts", minutes))
+    return (spark.read.parquet(f"{root}/bursts").groupBy("app_name", "window_start", "window_end")
+            .agg(F.sum("errors").alias("errors")))
 
 
-def start_lake_stream(files: DataFrame, landed: DataFrame, layout: daily.LakeLayout,
+def start_lake_stream(files: DataFrame, read_landed: Callable[[], DataFrame], layout: daily.LakeLayout,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep logs, rejects, run summaries and gold current as files land.
 
@@ -204,9 +195,10 @@ def start_lake_stream(files: DataFrame, landed: DataFrame, layout: daily.LakeLay
     the batch is recomputed whole from the current files of the resolved
     manifest (so a correction replaces the rows of the file it supersedes
     and a repeated upload adds nothing), and those days are replaced in the
-    tables.  ``landed`` is the raw zone, read for the bytes of a day's files.
+    tables.  ``read_landed`` lists the raw zone anew for every batch, for the
+    bytes of a day's files, those that landed since the start included.
     """
-    spark = landed.sparkSession
+    spark = files.sparkSession
     inspected_path = f"{layout.manifest}_inspected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -219,15 +211,15 @@ def start_lake_stream(files: DataFrame, landed: DataFrame, layout: daily.LakeLay
         cols = validate.MANIFEST_COLUMNS + ["modification_time", "length", "content_sha256"]
         inspected = latest_per_key(spark, inspected_path, "path", cols)
         manifest = checkpointed(validate.resolve_manifest(inspected))
-        daily.process_days(spark, landed, touched, layout, manifest=manifest)
+        daily.process_days(spark, read_landed(), touched, layout, manifest=manifest)
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def run_lake_stream(spark: SparkSession, files: DataFrame, landed: DataFrame,
+def run_lake_stream(spark: SparkSession, files: DataFrame, read_landed: Callable[[], DataFrame],
                     root: str) -> daily.LakeLayout:
     layout = daily.LakeLayout(root)
-    _run(start_lake_stream(files, landed, layout, f"{root}/checkpoints/lake"))
+    _run(start_lake_stream(files, read_landed, layout, f"{root}/checkpoints/lake"))
     return layout

@@ -25,8 +25,8 @@ from .helpers import assert_same_rows
 
 ROOT = "file:/lake/landing/"
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
-                 r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$")
-STRICT_ERROR_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")
+                 r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\Z")
+STRICT_ERROR_TIME = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\Z")
 FORMATS = [(".ndjson", "ndjson"), (".json.gz", "json_gzip"), (".xml", "xml_errors")]
 
 

@@ -75,7 +75,7 @@ def test_lake_stream_equals_batch_normalization(spark, sf0001, tmp_path):
     schema = _split_landed(spark, sf0001, str(tmp_path / "landed"))
     landed = tables.read_landed_files(spark, sf0001)
     layout = ingest.run_lake_stream(spark, _stream_of(spark, schema, str(tmp_path / "landed")),
-                                    landed, str(tmp_path / "lake"))
+                                    lambda: landed, str(tmp_path / "lake"))
     streamed = spark.read.schema(normalize.LOG_SCHEMA).parquet(layout.logs) \
         .select(*normalize.LOG_COLUMNS).collect()
     assert_same_rows(streamed, jobs.normalize_landed_logs(spark, sf0001).collect())
@@ -90,7 +90,7 @@ def test_lake_stream_equals_batch_normalization(spark, sf0001, tmp_path):
 def test_event_validation_handles_each_listed_key_once(spark, sf0001, tmp_path):
     events = ingest.table_stream(spark, sf0001, tables.OBJECT_EVENTS)
     landed = tables.read_landed_files(spark, sf0001)
-    got = ingest.run_event_validation(spark, events, landed, str(tmp_path / "ev")).collect()
+    got = ingest.run_event_validation(spark, events, lambda: landed, str(tmp_path / "ev")).collect()
     keys = duckdb.sql(
         f"SELECT DISTINCT url_decode(replace(object_key, '+', ' ')) FROM "
         f"'{sf0001}/object_events.parquet' WHERE event_name LIKE 'ObjectCreated%'").fetchall()

@@ -172,7 +172,7 @@ def _write_file(folder, name, rows):
     pq.write_table(table, str(folder / name))
 
 
-def test_error_burst_stream_equals_batch_and_drops_late_rows(spark, tmp_path):
+def test_error_burst_stream_equals_batch_however_late_rows_come(spark, tmp_path):
     src = tmp_path / "logs"
     src.mkdir()
     base = ts("2024-11-29T10:00:00")
@@ -186,16 +186,16 @@ def test_error_burst_stream_equals_batch_and_drops_late_rows(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
     root = str(tmp_path / "run1")
-    got = ingest.run_error_bursts(spark, stream, root, watermark_minutes=10).collect()
+    got = ingest.run_error_bursts(spark, stream, root).collect()
     every = [r for rows in files for r in rows]
     assert_same_rows(got, brute_bursts(every))
     assert len(spark.read.parquet(f"{root}/bursts").select("batch_id").distinct().collect()) >= 3
 
-    # A later file with one row in an open window and one far behind the
-    # watermark: the restarted stream adds the first and drops the second.
+    # A later file, read after a restart, with rows of windows counted before,
+    # one of them a day old.
     late = [("y1", base + dt.timedelta(minutes=59, seconds=30), None, "error", "auth"),
-            ("y2", base + dt.timedelta(minutes=1), None, "error", "auth")]
+            ("y2", base - dt.timedelta(days=1), None, "error", "auth")]
     _write_file(src, "part-3.parquet", late)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-    got = ingest.run_error_bursts(spark, stream, root, watermark_minutes=10).collect()
-    assert_same_rows(got, brute_bursts(every + late[:1]))
+    got = ingest.run_error_bursts(spark, stream, root).collect()
+    assert_same_rows(got, brute_bursts(every + late))
