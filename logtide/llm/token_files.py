@@ -15,6 +15,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,10 @@ class PieceEncoder:
             self.known[piece] = self.known[piece[:-1]] + marks[piece[-1]]
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it remembers."""
+    return PieceEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -102,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(tokenizer_file) or _ENCODERS.setdefault(tokenizer_file, PieceEncoder(tokenizer_file))
+        encoder = worker_encoder(tokenizer_file)
         first: list[int | None] = []
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
