@@ -235,10 +235,14 @@ def rejected_files_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_lineage(spark: SparkSession, folder: str, run_id: str = "run-0001",
-                    ingest_ts: str = "2024-12-31T00:00:00Z") -> DataFrame:
+                    ingest_ts: str = "2024-12-31T00:00:00Z", archive: str | None = None) -> DataFrame:
+    """Append the current files to the archive table, a new one by default; returns the table."""
     landed = _landed(spark, folder)
-    manifest = lake.build_manifest(spark, landed)
-    return _written(archive_ops.archive_rows(landed, manifest, run_id, ingest_ts), "archive")
+    files = lake.current_file_bytes(landed, lake.build_manifest(spark, landed),
+                                    columns=("file_name", "format", "content_sha256"))
+    path = archive or f"{shared_dir(spark, 'lake')}/archive"
+    archive_ops.append_archive(spark, archive_ops.archive_rows(files, run_id, ingest_ts), path, run_id)
+    return spark.read.parquet(path)
 
 
 # Normalization from landed files ----------------------------------------------------------

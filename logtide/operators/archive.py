@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import utc_format
-from logtide.operators import validate
 
 ARCHIVE_COLUMNS = ["archive_name", "file_name", "format", "ingest_ts", "run_id",
                    "content_sha256", "content"]
@@ -28,23 +27,19 @@ def _timestamp(value: str | dt.datetime) -> dt.datetime:
     return stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
 
 
-def archive_rows(landed: DataFrame, manifest: DataFrame, run_id: str,
-                 ingest_ts: str | dt.datetime) -> DataFrame:
-    """Archive rows for every current file of a resolved manifest."""
+def archive_rows(files: DataFrame, run_id: str, ingest_ts: str | dt.datetime) -> DataFrame:
+    """Archive rows for files with ``file_name, format, content_sha256, content``."""
     stamp = F.lit(_timestamp(ingest_ts)).cast("timestamp")
-    current = validate.current_files(manifest).select("path", "file_name", "format",
-                                                      "content_sha256")
-    return (landed.select("path", "content").join(current, "path")
-            .select(F.concat_ws("_", "file_name", utc_format(stamp, "yyyyMMddHHmmss"),
-                                F.lit(run_id)).alias("archive_name"),
-                    "file_name", "format", stamp.alias("ingest_ts"),
-                    F.lit(run_id).alias("run_id"), "content_sha256", "content"))
+    return files.select(F.concat_ws("_", "file_name", utc_format(stamp, "yyyyMMddHHmmss"),
+                                    F.lit(run_id)).alias("archive_name"),
+                        "file_name", "format", stamp.alias("ingest_ts"),
+                        F.lit(run_id).alias("run_id"), "content_sha256", "content")
 
 
-def append_archive(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append archive rows whose names are not archived yet."""
+def append_archive(spark: SparkSession, rows: DataFrame, path: str, run_id: str) -> None:
+    """Append archive rows of a run whose names are not archived yet."""
     try:
-        existing = spark.read.parquet(path).select("archive_name")
+        existing = spark.read.parquet(path).where(F.col("run_id") == run_id).select("archive_name")
         rows = rows.join(existing, "archive_name", "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):

@@ -83,10 +83,11 @@ def _gold_columns(per_day: DataFrame) -> DataFrame:
     )
 
 
-def _gold_defaults() -> dict[str, Column]:
-    zero = F.lit(0).cast("bigint")
-    return {"total_requests": zero, "total_errors": zero, "unique_ips": zero,
-            "requests_by_device": _empty_map(), "requests_by_type": _empty_map()}
+def every_day(logs: DataFrame) -> DataFrame:
+    """One ``date`` per day from the first to the last day in ``logs``."""
+    present = logs.select(*DAY_KEYS).distinct().select(day_date().alias("date"))
+    ends = present.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    return ends.select(F.explode(calendar(F.col("first"), F.col("last"))).alias("date"))
 
 
 def daily_fold(logs: DataFrame) -> DataFrame:
@@ -120,10 +121,8 @@ def daily_activity(logs: DataFrame, days: DataFrame | None = None) -> DataFrame:
     default every day from the earliest to the latest day in ``logs``.
     Days without rows get zeros and empty maps.
     """
-    fold = daily_fold(logs)
-    if days is None:
-        return _gold_columns(fill_day_gaps(fold, _gold_defaults()))
-    return _gold_columns(days.select("date").distinct().join(fold, "date", "left"))
+    wanted = every_day(logs) if days is None else days.select("date").distinct()
+    return _gold_columns(wanted.join(daily_fold(logs), "date", "left"))
 
 
 def daily_totals(logs: DataFrame, fill_days: bool = True) -> DataFrame:

@@ -13,9 +13,10 @@ Two rules then decide which validated files are current:
 * duplicates -- files with identical bytes count once; the earliest upload
   is kept (ties to the smaller path).
 
-Both rules aggregate per key and join the winner back.  The partial
-aggregate runs before the shuffle, and the join is skew-safe under AQE, so
-a key shared by a large share of files never lands whole in one task.
+Both rules aggregate per key, partly before the shuffle, and join the winner
+back.  Only keys that several files share have one to join; those are spread
+over several tasks, so that a key of a large share of all files never lands
+whole in one.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ REJECTED = "rejected"
 SUPERSEDED = "superseded"
 DUPLICATE = "duplicate"
 
+# Tasks over which the files of one destination or one content are spread.
+KEY_PARTS = 32
+
 MANIFEST_COLUMNS = ["path", "file_name", "format", "event_date", "status", "reason", "dest_key"]
 
 _VERDICT = T.StructType([T.StructField("event_date", T.DateType()),
@@ -113,21 +117,29 @@ def validate_route_files(landed: DataFrame, landing_root: str = LANDING_ROOT) ->
     return inspect_files(landed, landing_root).select(*MANIFEST_COLUMNS)
 
 
+def _with_winner(files: DataFrame, key: str, winner: Column, name: str) -> DataFrame:
+    """Files with the path that wins among those of the same ``key``, as column ``name``."""
+    shared = (files.groupBy(key).agg(winner.alias(name), F.count(F.lit(1)).alias("files"))
+              .where(F.col("files") > 1)
+              .select(key, name, F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("part")))
+    part = F.pmod(F.hash("path"), F.lit(KEY_PARTS))
+    return (files.withColumn("part", part).join(shared, [key, "part"], "left").drop("part")
+            .withColumn(name, F.coalesce(name, "path")))
+
+
 def _corrected(valid: DataFrame) -> DataFrame:
     """Validated files with ``status`` and ``superseded_by`` after corrections."""
-    winners = valid.groupBy("dest_key").agg(
-        F.max_by("path", F.struct("modification_time", "path")).alias("winner"))
+    newest = F.max_by("path", F.struct("modification_time", "path"))
     lost = F.col("path") != F.col("winner")
-    return (valid.join(winners, "dest_key")
+    return (_with_winner(valid, "dest_key", newest, "winner")
             .withColumn("status", F.when(lost, F.lit(SUPERSEDED)).otherwise(F.lit(VALIDATED)))
             .withColumn("superseded_by", F.when(lost, F.col("winner"))).drop("winner"))
 
 
 def _deduplicated(current: DataFrame) -> DataFrame:
     """Current files with ``status`` and ``kept_path`` after duplicate resolution."""
-    keepers = current.groupBy("content_sha256").agg(
-        F.min_by("path", F.struct("modification_time", "path")).alias("kept_path"))
-    return (current.join(keepers, "content_sha256")
+    earliest = F.min_by("path", F.struct("modification_time", "path"))
+    return (_with_winner(current, "content_sha256", earliest, "kept_path")
             .withColumn("status", F.when(F.col("path") == F.col("kept_path"), F.lit(VALIDATED))
                         .otherwise(F.lit(DUPLICATE))))
 

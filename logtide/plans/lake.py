@@ -46,20 +46,28 @@ def manifest_from_verdicts(inspected: DataFrame) -> DataFrame:
     return checkpointed(validate.resolve_manifest(inspected))
 
 
-def current_file_bytes(landed: DataFrame, manifest: DataFrame,
-                       days: DataFrame | None = None) -> DataFrame:
-    """``path, format, event_date, content`` of current files, optionally of some days.
-
-    The file list is broadcast when its counted size is within
-    ``BROADCAST_FILE_LIMIT``; otherwise both sides shuffle on ``path``.
+def current_file_bytes(landed: DataFrame, manifest: DataFrame, days: DataFrame | None = None,
+                       columns: tuple[str, ...] = ("format", "event_date")) -> DataFrame:
+    """``path``, the given manifest columns and ``content`` of current files, optionally of some days.
+
+    The scan is limited to the range of upload times of those files, so that a
+    day's run passes over the bytes of other times where files are stored in
+    the order in which they landed.  The file list is broadcast when its counted
+    size is within ``BROADCAST_FILE_LIMIT``; otherwise both sides shuffle on ``path``.
     """
-    current = validate.current_files(manifest).select("path", "format", "event_date")
+    current = validate.current_files(manifest)
     if days is not None:
         current = current.join(days.select(F.col("date").alias("event_date")).distinct(),
                                "event_date", "left_semi")
-    n_files = current.count()
+    uploaded = F.unix_micros("modification_time")
+    n_files, first, last = current.agg(F.count(F.lit(1)), F.min(uploaded), F.max(uploaded)).first()
+    current = current.select("path", *columns)
     side = F.broadcast(current) if n_files <= BROADCAST_FILE_LIMIT else current
-    return spread_files(landed.select("path", "content").join(side, "path"), scan=landed)
+    in_range = F.col("modification_time").isNull()
+    if first is not None:
+        in_range |= F.col("modification_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    files = landed.where(in_range).select("path", "content").join(side, "path")
+    return spread_files(files.select("path", *columns, "content"), scan=landed)
 
 
 def current_days(manifest: DataFrame) -> DataFrame:
