@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import functions as F
 
 from logtide.operators import validate
+from logtide.plans import landing
 from logtide.sources import files
 from logtide.streaming import ingest
 
@@ -70,3 +74,23 @@ def test_folder_stream_equals_folder_batch(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     batches = spark.read.parquet(str(tmp_path / "ingest" / "manifest")).select("batch_id")
     assert batches.distinct().count() == 3
+
+
+def test_routing_stores_every_file_once(spark, tmp_path):
+    _write_folder(tmp_path)
+    older, newer = tmp_path / "raw/web_2024-11-29.ndjson", tmp_path / "raw/again/web_2024-11-29.ndjson"
+    newer.parent.mkdir()
+    newer.write_bytes(DIRTY_WEB + b"\n")
+    os.utime(older, (1, 1))
+    stored = landing.route_landing_folder(spark, f"file:{tmp_path}").collect()
+    by_name = {r.stored_key.rsplit("/", 1)[1]: r for r in stored}
+    assert sorted(by_name) == [".part é%20+[1].ndjson", "_held.ndjson", "api_2024-11-29.json.gz",
+                               "errors_2024-11-29.xml", "web_2024-11-29.ndjson"]
+    assert by_name[newer.name].stored_key == f"validated/ndjson/year=2024/month=11/day=29/{newer.name}"
+    assert (tmp_path / by_name[newer.name].stored_key).read_bytes() == newer.read_bytes()
+    for row in stored:
+        data = (tmp_path / row.stored_key).read_bytes()
+        assert (row.length, row.content_sha256) == (len(data), hashlib.sha256(data).hexdigest())
+    assert {str(p.relative_to(tmp_path / "rejected")) for p in (tmp_path / "rejected").rglob("*") if p.is_file()} == {
+        "unsupported_type/notes.txt", "no_timestamp/empty.ndjson"}
+    assert sorted(landing.route_landing_folder(spark, f"file:{tmp_path}").collect()) == sorted(stored)
