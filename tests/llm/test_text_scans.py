@@ -123,6 +123,21 @@ def test_quality_separates_junk_from_text_like_the_trusted(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in found if r.kept)
 
 
+def test_a_single_abusive_word_rejects_a_document_of_good_quality(spark):
+    rng = np.random.default_rng(2)
+
+    def text(k):  # made-up texts; "slur" stands for an abusive word
+        words = [str(w) for w in rng.integers(0, 300, 200)]
+        return " ".join([*words, "slur"] if k % 5 == 0 else words)
+    docs = spark.createDataFrame([(k, text(k)) for k in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(400)], "doc_id long, quality int, toxic int")
+    model = quality_rules.fit_quality(docs, labels)
+    kept = {r.doc_id for r in quality_rules.score_documents(docs, model).where("kept").collect()}
+    assert not any(k % 5 == 0 for k in kept)
+    assert len(kept) >= 0.97 * 480
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs, model).collect()} == kept
+
+
 def test_without_labels_or_documents_nothing_fails(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
