@@ -2,8 +2,9 @@
 
 Base phrases are found where their words stand one after the other.  Other
 notices are matched by containment: a block of text has a template if it has at
-least a given share of the template's distinct words.  Blocks are lines, long
-ones cut into overlapping windows that hold any notice as a whole.
+least a given share of the template's distinct words.  Blocks are overlapping windows
+over the words of the whole text, as notices are often wrapped; each notice is
+in one as a whole.
 
 The join never compares all blocks with all templates.  Words are put in the
 order of how many blocks have them, rarest first.  A block that has enough of a
@@ -90,8 +91,7 @@ def phrase_columns(docs: DataFrame) -> DataFrame:
 
 def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     """``doc_id, words``: the words of each block that are in the vocabulary, in its order."""
-    lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    words = F.split(F.lower(F.trim(F.regexp_replace("line", _SEPARATORS, " "))), " ")
+    words = F.split(F.lower(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _SEPARATORS, " "))), " ")
     step = WINDOW_WORDS // 2
 
     def windows(words: Column) -> Column:
@@ -99,7 +99,7 @@ def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), last), lambda k: F.array_intersect(
             F.array(*map(F.lit, vocabulary)), F.slice(words, k * step + 1, WINDOW_WORDS)))
 
-    return lines.select("doc_id", F.explode(let(words, windows)).alias("words"))
+    return docs.select("doc_id", F.explode(let(words, windows)).alias("words"))
 
 
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:

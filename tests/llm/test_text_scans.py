@@ -64,6 +64,19 @@ def test_templates_match_all_pairs_of_lines_and_templates(docs):
     assert found[5] == {"mit"} and found[6] == {"apache-2.0"}
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    notices = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose is hereby granted",
+        "mpl-2.0": "This file is subject to the terms of the Mozilla Public\n * License, v. 2.0.",
+    }
+    before = "word " * 40 + "\n"
+    docs = spark.createDataFrame([(k, before + text) for k, text in enumerate(notices.values())],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_templates.license_scan(docs).collect()}
+    assert found == dict(enumerate(notices))
+
+
 def test_secret_spans_match_python_regexes(docs):
     def expected(text):
         spans = []
