@@ -105,8 +105,10 @@ def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id, label, containment`` of every block and the templates it contains most of.
 
-    Notices are alike, so of several templates that a block has enough of, only
-    those with the largest containment count.
+    A block may hold several notices, but notices are also alike: one for version
+    2.0 of one license has most words of another's.  So a template is dropped if
+    another one has a larger containment and all the words found that tell the
+    first apart.  Those are the words that only its label has, or else all.
     """
     known = [(label, _template_words(text)) for label, text in templates or TEMPLATES]
     vocabulary = sorted({word for _, words in known for word in words})
@@ -119,23 +121,31 @@ def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     index = []
     for label, words in known:
         words = sorted(words, key=rank.__getitem__)
+        others = {word for other, its_words in known if other != label for word in its_words}
+        telling = [word for word in words if word not in others] or words
         needed = _needed(len(words))
-        index += [(word, label, words, place, needed) for place, word in enumerate(words[:len(words) - needed + 1])]
+        index += [(word, label, words, telling, place, needed)
+                  for place, word in enumerate(words[:len(words) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, label string, template array<string>, place int, needed int")
+        index, "word string, label string, template array<string>, telling array<string>, place int, needed int")
     prefix_words = F.array(*map(F.lit, sorted({word for word, *_ in index})))
     ordered = _blocks(docs, rarest).where((F.size("words") >= least) & F.arrays_overlap("words", prefix_words))
     left_in_block = F.size("words") - F.col("block_place")
     left_in_template = F.size("template") - F.col("place")
     common = F.size(F.array_intersect("words", "template"))
+    told = F.array_intersect("words", "telling")
+    stronger = F.exists("matches", lambda other: (other["containment"] > F.col("containment"))
+                        & (F.size(F.array_except("told", other["template"])) == 0))
     return (ordered.select("doc_id", "words", F.posexplode("words").alias("block_place", "word"))
             .join(F.broadcast(prefixes), "word")  # a row for each prefix word of the given templates
             .where(F.size("words") >= F.col("needed"))
             .where(F.least(left_in_block, left_in_template) + F.least("place", "block_place") >= F.col("needed"))
             .withColumn("common", common).where("common >= needed")
             .withColumn("containment", F.col("common") / F.size("template"))
-            .withColumn("most", F.max("containment").over(Window.partitionBy("doc_id", "words")))
-            .where("containment = most").select("doc_id", "label", "containment"))
+            .withColumn("told", told)
+            .withColumn("matches", F.collect_set(F.struct("containment", "template"))
+                        .over(Window.partitionBy("doc_id", "words")))
+            .where(~stronger).select("doc_id", "label", "containment"))
 
 
 def license_scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -77,6 +77,18 @@ def test_notices_are_found_across_line_breaks(spark):
     assert found == dict(enumerate(notices))
 
 
+def test_every_notice_of_a_block_counts_but_not_its_likenesses(spark):
+    texts = {
+        "Licensed under either the MIT License or the Apache License 2.0": "apache-2.0,mit",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "This work is licensed under the GNU General Public License, version 2.0": "gpl,gpl-2.0",
+        "under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_templates.license_scan(docs).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_secret_spans_match_python_regexes(docs):
     def expected(text):
         spans = []
