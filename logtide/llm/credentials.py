@@ -5,8 +5,9 @@ token, access key ids, long hexadecimal numbers.  Others - account names,
 unassigned random strings, service addresses - are weak candidates, common in
 harmless text.  They count only if the parts that complete a credential stand
 nearby.  To find out, a document is cut into cells as wide as the reach; each
-part is joined with a summary of its own and the two neighbouring cells, so
-a text full of candidates never has its parts paired.
+candidate is joined with summaries of the cells that it covers and of one more
+to either side, so a text full of candidates never has its parts paired.  A
+part counts in every cell that it covers.
 """
 
 from __future__ import annotations
@@ -73,12 +74,15 @@ def linked_candidates(parts: DataFrame, reach: int = REACH) -> DataFrame:
     a name or a place, and a place both a name and a secret.
     """
     role = F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), F.col("kind_no") + 1)
-    parts = parts.withColumn("role", role).withColumn("cell", F.floor(F.col("start") / reach))
-    summary = (parts.groupBy("row", "cell", F.col("role").alias("other"))
-               .agg(F.min("start").alias("first"), F.max("end").alias("last")))
+    first_cell, last_cell = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
+    parts = parts.withColumn("role", role)
+    summary = (parts.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+               .groupBy("row", "cell", F.col("role").alias("other"))
+               .agg(F.min(F.greatest("start", F.col("cell") * reach)).alias("first"),
+                    F.max(F.least("end", (F.col("cell") + 1) * reach)).alias("last")))
     weak = (parts.where(F.col("kind_no") >= len(STRONG))
             .select("row", "start", "kind_no", "end", "role",
-                    F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])).alias("cell")))
+                    F.explode(F.sequence(first_cell - 1, last_cell + 1)).alias("cell")))
     near = (weak.join(summary, ["row", "cell"])
             .where((F.col("other") != F.col("role")) & (F.col("first") <= F.col("end") + reach)
                    & (F.col("last") >= F.col("start") - reach)))

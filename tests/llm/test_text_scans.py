@@ -114,6 +114,33 @@ def test_parts_out_of_reach_are_not_linked(spark):
     assert spans(150) and not spans(500)
 
 
+def test_long_parts_are_linked_from_their_ends(spark):
+    # Made-up credentials: a long token with an account right after it, and an account at the far end of a long address.
+    texts = ["token=" + "x" * 900 + " username = bob", "password=hunter22 http://" + "y" * 900 + " username = bob",
+             "http://" + "y" * 1300 + " username = bob password=hunter22"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",")] for r in credentials.secret_scan(docs).collect()}
+    assert kinds == {0: ["assign", "account"], 1: ["assign", "endpoint"], 2: ["endpoint", "account", "assign"]}
+
+
+def test_linked_candidates_match_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    parts = []
+    for row in range(60):
+        for start in rng.integers(0, 60, 4):
+            parts.append((row, int(start), int(rng.integers(len(credentials.KINDS))), int(start + rng.integers(1, 40))))
+    parts = sorted(set(parts))
+
+    def linked(row, start, kind_no, end):
+        role = credentials.ROLES[credentials.KINDS[kind_no]]
+        near = {credentials.ROLES[credentials.KINDS[k]] for r, s, k, e in parts
+                if r == row and s <= end + 10 and e >= start - 10} - {role}
+        return {"name": "secret" in near, "secret": bool(near), "place": near == {"name", "secret"}}[role]
+    table = spark.createDataFrame(parts, "row long, start int, kind_no int, end int")
+    weak = [p for p in parts if p[2] >= len(credentials.STRONG)]
+    assert sorted(map(tuple, credentials.linked_candidates(table, 10).collect())) == [p for p in weak if linked(*p)]
+
+
 def test_text_statistics_match_a_plain_count():
     for text in TEXTS:
         data = (text or "").encode()
