@@ -23,7 +23,8 @@ SHINGLE_WORDS = 5
 #: Least share of weighted shingles that a window and an item have in common.
 MIN_SIMILARITY = 0.8
 #: Bits that fingerprints of such a window and item may differ in: about 10 are expected, with a deviation of 3.
-RADIUS = 15
+#: Three deviations, as what is beyond is never compared exactly.
+RADIUS = 19
 BLOCK_BITS, BLOCKS = 16, 4
 
 
