@@ -22,6 +22,7 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -128,6 +129,17 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
     return connected_components(links, "fp", "other").withColumnsRenamed({"node": "fp"})
 
 
+def _grouped_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, fp, root, component_id`` for every row; ``root`` tells groups apart even if doc_ids repeat."""
+    prints = checkpointed(fingerprints(docs, shingle_words))
+    groups = fingerprint_groups(prints)
+    rooted = (prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
+              .join(groups, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    by_print = rooted.join(names, "root").select("fp", "root", "component_id")
+    return prints.join(by_print, "fp").select("doc_id", "fp", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document.
 
@@ -137,26 +149,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     can't name it; in a group of such rows component_id is null.  Rows that
     repeat a doc_id are fingerprinted one by one.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words))
-    groups = fingerprint_groups(prints)
-    rooted = (prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-              .join(groups, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = rooted.join(names, "root").select("fp", "component_id")
-    return (prints.join(by_print, "fp")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped_rows(docs, shingle_words).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents, with all their columns, that have the smallest doc_id of their group.
 
-    Of rows that repeat a doc_id one stays.  Rows without doc_id all stay, as
-    nothing tells them apart.
+    Rows that repeat a doc_id are judged one by one, by their own texts; of those
+    in one group one stays.  Rows without doc_id all stay, as nothing tells them
+    apart.
     """
-    found = checkpointed(near_duplicates(docs, shingle_words))
+    found = checkpointed(_grouped_rows(docs, shingle_words))
     dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
-        kept = (kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-                .unionByName(kept.where("doc_id is null")))
-    return kept
+    repeated = checkpointed(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                            .select("doc_id"))
+    if not repeated.limit(1).count():
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+    @F.pandas_udf("long")
+    def print_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
+
+    once = docs.join(dropped.unionByName(repeated), "doc_id", "left_anti").select(*docs.columns)
+    first = (found.join(repeated, "doc_id", "left_semi").where("doc_id = component_id")
+             .select(F.col("doc_id").alias("id"), F.col("fp").alias("print"), "root").distinct())
+    rows = (docs.join(repeated, "doc_id", "left_semi")
+            .select(F.struct(*docs.columns).alias("row"), print_of(text_bytes()).alias("print")))
+    several = (rows.join(first, (F.col("row.doc_id") == F.col("id")) & (rows["print"] == first["print"]))
+               .dropDuplicates(["root"]).select("row.*"))
+    return once.unionByName(several)
