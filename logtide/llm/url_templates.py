@@ -3,7 +3,9 @@
 Curated rules decide on the URLs they fit, and those URLs are the labels from
 which the rest is judged.  The paths of a host form a tree.  Segments that vary
 - numbers, ids, values that are rare at their place - are wildcards, so that the
-tree has few branches however many pages a host has.  A branch whose share of
+tree has few branches however many pages a host has.  Segments that a rule names
+are never wildcards: only their pages have its labels, so they are unlike the
+other rare ones.  A branch whose share of
 blocked pages is statistically like its parent's merges into the parent.  What
 is left is a template, rejected if its smoothed share of allowed pages, its
 purity, is too low.  A branch without labelled pages gives no reason to block it.
@@ -49,22 +51,36 @@ def _by_rules(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return rule, verdict
 
 
-def _shape(path: Column) -> Column:
-    """The segments of a path, numbers and ids as wildcards, at most ``LEVELS``."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
-    return F.transform(segments, lambda s: F.when(
-        s.rlike(r"[0-9]") | (F.length(s) > 40), F.lit("*")).otherwise(s))
+def _segments(path: Column) -> Column:
+    return F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
+
+
+def _named(rule: Column) -> Column:
+    """The segments that a rule names, none without a rule."""
+    return F.coalesce(_segments(F.regexp_extract(rule, "/.*", 0)), F.array().cast("array<string>"))
+
+
+def _shape(path: Column, named: Column) -> Column:
+    """The segments of a path, at most ``LEVELS``: those of its rule as named there, other numbers and ids as wildcards.
+
+    A rule may name only the start of a segment; a wildcard then follows it.
+    """
+    def one(s: Column, k: Column) -> Column:
+        name = F.get(named, k)
+        return (F.when(s == name, s).when(name.isNotNull(), F.concat(name, F.lit("*")))
+                .when(s.rlike(r"[0-9]") | (F.length(s) > 40), F.lit("*")).otherwise(s))
+    return F.transform(_segments(path), one)
 
 
 def _templates(judged: DataFrame) -> DataFrame:
     """``host, shape, pages, allowed, blocked, branches``: each shape's branches, rare segments as wildcards."""
     shapes = checkpointed(judged.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("verdict") == "allow").alias("allowed"),
+        F.count("*").alias("pages"), F.max("n_named").alias("n_named"), F.count_if(F.col("verdict") == "allow").alias("allowed"),
         F.count_if(F.col("verdict") == "block").alias("blocked")))
     hosts = shapes.groupBy("host").agg(F.sum("pages").alias("host_pages"))
-    common = (shapes.select("host", "pages", F.posexplode("shape").alias("level", "segment"))
-              .groupBy("host", "level", "segment").agg(F.sum("pages").alias("pages")).join(hosts, "host")
-              .where(F.col("pages") >= COMMON_SHARE * F.col("host_pages"))
+    common = (shapes.select("host", "pages", "n_named", F.posexplode("shape").alias("level", "segment"))
+              .groupBy("host", "level", "segment").agg(F.sum("pages").alias("pages"), F.bool_or(F.col("level") < F.col("n_named")).alias("named"))
+              .join(hosts, "host").where(F.col("named") | (F.col("pages") >= COMMON_SHARE * F.col("host_pages")))
               .groupBy("host").agg(F.collect_set(F.concat_ws("/", F.col("level").cast("string"), "segment"))
                                    .alias("common")))
     kept = F.transform("shape", lambda s, k: F.when(
@@ -110,7 +126,9 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] | None = No
     host, path = host_and_path(F.col("url"))
     parsed = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"))
     rule, verdict = _by_rules(F.col("host"), F.col("path"), rules or RULES)
-    judged = parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), _shape(F.col("path")).alias("shape"))
+    judged = (parsed.select("*", rule.alias("rule"), verdict.alias("verdict"))
+              .select("*", _shape(F.col("path"), _named(F.col("rule"))).alias("shape"),
+                      F.size(_named(F.col("rule"))).alias("n_named")))
     learned = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return (judged.join(template_purity(judged), ["host", "shape"])
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"),

@@ -106,3 +106,15 @@ def test_rules_and_learned_templates(spark):
         ("b.org", "/fr/", "org/fr/", "allow"), ("b.org", "", None, "allow"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("notnet", "/x", None, "allow")]
     assert url_templates.url_verdicts(pages.limit(0)).count() == 0
+
+
+def test_rare_blocked_sections_leave_other_rare_sections_alone(spark):
+    urls = [f"https://big.example.com/en/p{k}" for k in range(3000)]
+    blocked = [f"https://big.example.com/{s}/page" for s in ["de"] * 12 + ["2020"] * 5]
+    others = [f"https://big.example.com/{s}/page" for s in ("fr", "it", "7", "1999", "es")]
+    pages = spark.createDataFrame(list(enumerate(urls + blocked + others)), "page_id long, url string")
+    rules = [("example.com", "/de/", "block"), ("example.com", "/2020/", "block")]
+    found = {r.page_id: r.verdict for r in url_templates.url_verdicts(pages, rules).collect()}
+    first = len(urls) + len(blocked)
+    assert {found[k] for k in range(len(urls), first)} == {"block"}
+    assert {found[k] for k in range(first, first + len(others))} == {"allow"}
