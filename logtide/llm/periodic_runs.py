@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.tables import slices, text_bytes
+from logtide.llm.tables import text_blocks, text_bytes
 from logtide.session import ship_package
 
 #: A run has at least this many words, and its period at least this many times.
 MIN_WORDS, MIN_REPEATS = 24, 3
 #: Bytes of text whose factors are named at once; a longer text is taken whole.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 COLUMNS = "doc_id long, n_words long, runs array<struct<start:long,length:long,period:long>>, text binary"
 
 
@@ -75,14 +75,6 @@ def find_runs(names: np.ndarray, min_words: int = MIN_WORDS, min_repeats: int =
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in blocks of about ``BLOCK_BYTES`` bytes of text."""
-    ends = np.cumsum([len(text.as_buffer()) for text in batch.column(1)]) // BLOCK_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
-    for start, end in zip(cuts, cuts[1:]):
-        yield batch.slice(start, end - start)
-
-
 def _runs_of_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = [text.as_py().split() for text in batch.column(1)]
     starts = np.cumsum([0] + [len(words) + 1 for words in texts])
@@ -116,9 +108,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            if batch.num_rows:
-                yield from map(_runs_of_texts, _blocks(batch))
+        yield from map(_runs_of_texts, text_blocks(batches, BLOCK_BYTES))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     return rows.mapInArrow(run, COLUMNS).withColumn("text", F.col("text").cast("string"))
