@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.llm import (credentials, decontamination, license_templates, main_text, mixing, quality_rules,
-                         simhash_dedup, token_files, url_templates, warc_archive)
+from logtide.llm import (collocations, credentials, decontamination, license_templates, main_text, mixing,
+                         quality_rules, simhash_dedup, token_files, toxicity, url_templates, warc_archive)
 from logtide.llm.tables import read_table
 
 
@@ -71,3 +71,14 @@ def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and its group of near copies."""
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is abusive, learned from labelled documents."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, folder, "labels")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together, to find names, idioms and boilerplate."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
