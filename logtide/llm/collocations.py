@@ -2,8 +2,8 @@
 
 Counting goes by a suffix tree of the corpus, cut off at the longest phrase and
 built in parts.  A suffix is the words from one place on, up to the end of its
-piece of text.  Only places where frequent words and frequent pairs follow each
-other can begin a frequent phrase, so those are counted first.  The suffixes are
+piece of text.  A frequent phrase has only frequent words, pairs and triples in
+it, so those are counted first, and a suffix ends where they do.  The suffixes are
 then divided by their first words: a part holds all suffixes with the same prefix,
 and a prefix with more of them than fit is extended by a word, again and again.
 Each part is sorted and its subtree read off: a phrase's count is the sum over the
@@ -30,10 +30,12 @@ MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 ABSORBED_PERCENT = 100
 #: Different suffixes in a part, on average at most; a prefix with more of them is extended.
 PART_ROWS = 1 << 18
-#: Bits of a set of frequent words or pairs.  Others that share a bit with one cost time, but change no count.
+#: Stretches of up to so many words are counted by their hashes first, to leave out suffixes that can't matter.
+COUNTED_WORDS = 3
+#: Bits of a set of frequent stretches.  Others that share a bit with one cost time, but change no count.
 SET_BITS = 26
-#: Bytes of text, and word pairs, that a task adds up before it passes them on.
-BLOCK_BYTES, PAIRS = 1 << 24, 1 << 22
+#: Bytes of text, and stretches, that a task adds up before it passes them on.
+BLOCK_BYTES, STRETCHES = 1 << 23, 1 << 22
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SEPARATORS,
                          b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_SEPARATORS))
@@ -68,10 +70,6 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(word, seed) for word in words.to_pylist()], np.uint64)
 
 
-def _pair_hashes(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] ^ (words[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[1:]
-
-
 def _hash_set(rows: DataFrame) -> np.ndarray:
     """The ``hash`` column as a set of a fixed size, a bit for each value of the first ``SET_BITS`` bits."""
     bit = F.shiftrightunsigned("hash", 64 - SET_BITS)
@@ -88,46 +86,64 @@ def _in_set(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, min_count: int) -> np.ndarray:
-    """The set of pairs of neighbouring words that occur often enough."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_words)
+def _stretches(words: np.ndarray, sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Where frequent stretches of 1, 2... words begin, by a set of hashes for each length.
+
+    Also gives the hash of each stretch one word longer, and whether it may be
+    frequent: if both of its halves without an end word are.  A word hashed to 0 is none.
+    """
+    found, hashes, may_be = [], words, words != 0
+    for bits in sets:
+        found.append(may_be & _in_set(hashes, bits))
+        may_be = found[-1][:-1] & found[-1][1:]
+        mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = mixed + words[len(found):]
+    return found, hashes, may_be
+
+
+def _word_hashes(lang: str, words: pa.Array, places: np.ndarray) -> np.ndarray:
+    hashes = _hashes(lang, words)
+    hashes[words.index(b".").as_py()] = 0
+    return hashes[places]
+
+
+def _frequent_stretches(texts: DataFrame, sets: list[np.ndarray], min_count: int) -> np.ndarray:
+    """The set of stretches one word longer than those of the last set that occur often enough."""
+    shared = texts.sparkSession.sparkContext.broadcast(sets)
 
-    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(pairs), return_counts=True)
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(hashes), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for lang, words, places in _words_by_language(batches):
-            hashes = _hashes(lang, words)
-            frequent = _in_set(hashes, shared.value)
-            frequent[words.index(b".").as_py()] = False
-            both = frequent[places]
-            waiting.append(_pair_hashes(hashes[places])[both[:-1] & both[1:]])
-            if sum(map(len, waiting)) > PAIRS:
+            _, hashes, may_be = _stretches(_word_hashes(lang, words, places), shared.value)
+            waiting.append(hashes[may_be])
+            if sum(map(len, waiting)) > STRETCHES:
                 yield counted(waiting)
                 waiting = []
         if waiting:
             yield counted(waiting)
 
-    pairs = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return _hash_set(pairs.where(F.col("n") >= min_count))
+    stretches = texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return _hash_set(stretches.where(F.col("n") >= min_count))
 
 
-def _suffixes(texts: DataFrame, pairs: np.ndarray, max_words: int) -> DataFrame:
-    """``lang, phrase, n``: how often each suffix occurs, cut off at ``max_words`` words or a pair not in the set."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+def _suffixes(texts: DataFrame, sets: list[np.ndarray], max_words: int) -> DataFrame:
+    """``lang, phrase, n``: how often each suffix occurs, cut off at ``max_words`` words or an infrequent stretch."""
+    shared = texts.sparkSession.sparkContext.broadcast(sets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, places in _words_by_language(batches):
-            hashes, stop = _hashes(lang, words), words.index(b".").as_py()
-            follows = _in_set(_pair_hashes(hashes[places]), shared.value) & (places[:-1] != stop) & (places[1:] != stop)
-            at = np.flatnonzero(follows)
-            follows = np.append(follows, np.zeros(max_words, bool))
+            frequent, _, _ = _stretches(_word_hashes(lang, words, places), shared.value)
+            at = np.flatnonzero(frequent[1])
+            frequent = [np.append(places_of, np.zeros(max_words, bool)) for places_of in frequent]
             suffix = np.full((len(at), max_words), -1, np.int64)
             suffix[:, 0], goes_on = places[at], np.ones(len(at), bool)
             for k in range(1, max_words):
-                goes_on &= follows[at + k - 1]
+                length = min(k + 1, len(frequent))
+                goes_on &= frequent[length - 1][at + k + 1 - length]
                 suffix[goes_on, k] = places[at[goes_on] + k]
             # Equal suffixes stand together once sorted by a hash.  Two that share a hash may come apart
             # into several rows, which are added up later.
@@ -244,9 +260,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = M
     words = texts.mapInArrow(_word_counts, "lang string, word binary, n long")
     words = checkpointed(words.groupBy("lang", F.col("word").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
                          .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
-    pairs = _frequent_pairs(texts, _hash_set(words.select(F.xxhash64("lang", "phrase").alias("hash"))), min_count)
+    sets = [_hash_set(words.select(F.xxhash64("lang", "phrase").alias("hash")))]
+    while len(sets) < COUNTED_WORDS:
+        sets.append(_frequent_stretches(texts, sets, min_count))
     path = f"{shared_dir(spark, 'suffixes')}/table"
-    _suffixes(texts, pairs, max_words).write.parquet(path)
+    _suffixes(texts, sets, max_words).write.parquet(path)
     phrases = checkpointed(phrase_counts(spark.read.parquet(path), min_count, max_words, part_rows))
     kept = scored_phrases(phrases, words).join(without_absorbed(phrases).select("lang", "phrase"), ["lang", "phrase"])
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
