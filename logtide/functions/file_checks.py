@@ -34,6 +34,15 @@ TIME_FIELDS = {"ndjson": "timestamp", "json_gzip": "timestamp", "xml_errors": "e
 LINE_BREAK = r"\r\n|\r|\n"
 
 
+def _not_json(constant: str) -> None:
+    raise json.JSONDecodeError("no JSON value", constant, 0)
+
+
+def load_json(text: str) -> object:
+    """The value of a JSON text; ``NaN`` and ``Infinity``, which Python would accept, are errors."""
+    return json.loads(text, parse_constant=_not_json)
+
+
 def error_elements(root: ET.Element) -> list[ET.Element]:
     """Every ``<error>`` element below the document root, in document order."""
     return [el for el in root.iter("error") if el is not root]
@@ -42,11 +51,11 @@ def error_elements(root: ET.Element) -> list[ET.Element]:
 def parsed_records(fmt: str, text: str) -> Iterator[object]:
     """The records of a file in order; NDJSON lines are parsed only as far as they are read."""
     if fmt == "ndjson":
-        yield from (json.loads(line) for line in re.split(LINE_BREAK, text) if line.strip())
+        yield from (load_json(line) for line in re.split(LINE_BREAK, text) if line.strip())
     elif fmt == "xml_errors":
         yield from xml_error_records(text)
     else:
-        array = json.loads(text)
+        array = load_json(text)
         yield from array if isinstance(array, list) else [None]
 
 

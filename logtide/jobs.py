@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import (approx, clients, metrics, normalize, notifications, quality,
-                               reports, runs, timeline, validate)
+from logtide.operators import (approx, clients, endpoints, metrics, normalize, notifications, quality,
+                               reports, runs, timeline, tracing, validate)
 from logtide.operators import archive as archive_ops
 from logtide.plans import daily, lake
 from logtide.session import shared_dir
@@ -146,6 +146,28 @@ def error_spike_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.error_spike_days(_logs(spark, folder))
 
 
+def explain_error_spikes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The services, status codes and clients behind the extra errors of days with a spike."""
+    return tracing.explain_error_spikes(_logs(spark, folder), k)
+
+
+def link_errors_to_requests(spark: SparkSession, folder: str,
+                            max_seconds: int = tracing.MAX_SECONDS) -> DataFrame:
+    """Each error record with the client's latest request shortly before it."""
+    return tracing.link_errors_to_requests(_logs(spark, folder), max_seconds)
+
+
+def endpoint_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily traffic, errors and latency percentiles of each endpoint behind the load balancer."""
+    return endpoints.endpoint_performance(tables.read_edge_requests(spark, folder))
+
+
+def path_probe_scanners(spark: SparkSession, folder: str, min_paths: int = 20,
+                        min_share: float = 0.5) -> DataFrame:
+    """Clients that probe for pages which don't exist, per day."""
+    return endpoints.path_probe_scanners(tables.read_edge_requests(spark, folder), min_paths, min_share)
+
+
 def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return reports.request_volume_forecast(_logs(spark, folder))
 
@@ -317,6 +339,19 @@ def replace_days_in_logs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(normalize.LOG_SCHEMA).parquet(layout.logs).select(*normalize.LOG_COLUMNS)
 
 
+def promote_drifted_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The log table after a merge that adds request path, latency and trace id to the landed days."""
+    layout = _history(spark, folder)
+    daily.merge_days_into_logs(spark, _landed(spark, folder), layout.logs, promoted=True)
+    schema = normalize.PROMOTED_SCHEMA
+    return spark.read.schema(schema).parquet(layout.logs).select(*schema.names)
+
+
+def restated_daily_metrics(spark: SparkSession, folder: str, grace_hours: int = 4) -> DataFrame:
+    """How late, corrected and repeated files changed each day's metrics after they were published."""
+    return daily.restated_metrics(spark, _landed(spark, folder), grace_hours)
+
+
 def refresh_gold_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table after a merge: only rows of replaced days are computed again."""
     layout = _history(spark, folder)

@@ -65,6 +65,11 @@ REJECT_COLUMNS = ["source_path", "raw_format", "reason", "raw_record", "year", "
 ACCESS_RECORD_SCHEMA = ("timestamp string, ip string, user_agent string, status string, "
                         "request_type string, _corrupt_record string")
 
+# Fields of access records that the log table lacks at first, and the columns that they become.
+PROMOTED_FIELDS = "path variant, latency_ms string, trace_id variant, _corrupt_record string"
+PROMOTED_SCHEMA = T.StructType([*LOG_SCHEMA, T.StructField("request_path", T.StringType()),
+                                T.StructField("latency_ms", T.IntegerType()), T.StructField("trace_id", T.StringType())])
+
 # Application name stamped on access rows of each source format.
 ACCESS_APPS = {"ndjson": "web_app_1", "json_gzip": "api_service"}
 
@@ -150,13 +155,13 @@ def _first_failed_rule(corrupt: Column | None, strict: bool) -> Column:
     return rule
 
 
-def _parsed_record(text: Column) -> Column:
+def _parsed_record(text: Column, fields: str = ACCESS_RECORD_SCHEMA) -> Column:
     """The fields of a text that is one JSON object and nothing else; otherwise NULL.
 
     The parser would ignore what follows an object, so the text is parsed as the
     first of two elements of an array.
     """
-    schema = f"array<struct<{ACCESS_RECORD_SCHEMA.replace(' string', ':string').replace(', ', ',')}>>"
+    schema = f"array<struct<{', '.join(field.replace(' ', ':') for field in fields.split(', '))}>>"
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, {
         "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false"})
@@ -210,6 +215,23 @@ def normalized_records(files: DataFrame, strict: bool = False) -> DataFrame:
         *LOG_COLUMNS[1:], "source_path", "pos", "reason", "raw_record")
 
 
+def with_promoted_fields(records: DataFrame) -> DataFrame:
+    """Kept rows of ``normalized_records`` in ``PROMOTED_SCHEMA``: with path, latency and trace id.
+
+    Paths and trace ids count only if they are strings, latencies by the rule for
+    status codes, so a field that turned from a number into text keeps its values.
+    """
+    def text(name: str) -> Column:
+        value = F.col(f"more.{name}")
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+    source = F.when(F.col("log_type") == "access", F.col("raw_record"))
+    return (records.where(F.col("reason").isNull()).withColumn("more", _parsed_record(source, PROMOTED_FIELDS))
+            .withColumn("more", F.when(F.col("more._corrupt_record").isNull(), F.col("more")))
+            .select(*LOG_COLUMNS, text("path").alias("request_path"),
+                    parse_status(F.col("more.latency_ms")).alias("latency_ms"), text("trace_id").alias("trace_id")))
+
+
 def _with_day(df: DataFrame) -> DataFrame:
     return (df.withColumn("year", F.year("event_date")).withColumn("month", F.month("event_date"))
             .withColumn("day", F.dayofmonth("event_date")))
@@ -280,7 +302,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
     differences against the expected fields plus one type test per
     expected field, so no schema is inferred and nothing is re-parsed.
     """
-    records = file_records(files).where(F.col("format") != "xml_errors")
+    fields = _parsed_record(F.col("record"))
+    records = file_records(files).where((F.col("format") != "xml_errors") & fields.isNotNull()
+                                        & fields["_corrupt_record"].isNull())
     parsed = records.select("event_date", "record",
                             F.try_parse_json(F.col("record")).alias("v"))
     objs = parsed.where(F.schema_of_variant(F.col("v")).startswith("OBJECT"))

@@ -54,7 +54,8 @@ _VERDICT = T.StructType([T.StructField("event_date", T.DateType()),
 
 
 @F.pandas_udf(_VERDICT)
-def _verdict_udf(fmt: pd.Series, content: pd.Series) -> pd.DataFrame:
+def file_verdicts(fmt: pd.Series, content: pd.Series) -> pd.DataFrame:
+    """``event_date`` of each file, or the ``reason`` why it has none."""
     days, reasons = [], []
     for f, c in zip(fmt, content):
         day, reason = file_checks.file_verdict(f, c)
@@ -99,7 +100,7 @@ def inspect_files(landed: DataFrame, landing_root: str = LANDING_ROOT) -> DataFr
         file_name_of(F.col("path")).alias("file_name"),
         fmt.alias("format"),
         F.sha2(F.col("content"), 256).alias("content_sha256"),
-        _verdict_udf(fmt, F.when(fmt.isNotNull(), F.col("content"))).alias("verdict"))
+        file_verdicts(fmt, F.when(fmt.isNotNull(), F.col("content"))).alias("verdict"))
     day = F.col("verdict.event_date")
     reason = F.col("verdict.reason")
     return staged.select(

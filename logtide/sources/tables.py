@@ -13,6 +13,7 @@ LANDED_FILES = "landed_files"
 OBJECT_EVENTS = "object_events"
 PROCESSED_LOGS = "processed_logs"
 RUN_REQUESTS = "run_requests"
+EDGE_REQUESTS = "edge_requests"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,5 +38,10 @@ def read_object_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, OBJECT_EVENTS)
 
 
+def read_edge_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests as the load balancer in front of the applications logged them."""
+    return read_table(spark, folder, EDGE_REQUESTS)
+
+
 def read_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RUN_REQUESTS)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from logtide.session import build_session
 
-LAKE_TABLES = ["landed_files", "object_events", "processed_logs", "run_requests"]
+LAKE_TABLES = ["landed_files", "object_events", "processed_logs", "run_requests", "edge_requests"]
 
 
 @pytest.fixture(scope="session")
