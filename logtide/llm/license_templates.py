@@ -1,8 +1,8 @@
 """License notices in documents, by an exact set-similarity join.
 
 Base phrases are found where their words stand one after the other.  Other
-notices are matched by containment: a block of text has a template if it has at
-least a given share of the template's distinct words.  Blocks are overlapping windows
+notices are matched by containment: a block of text may have a template if it has
+at least a given share of the template's distinct words.  Blocks are overlapping windows
 over the words of the whole text, as notices are often wrapped; each notice is
 in one as a whole.
 
@@ -11,7 +11,9 @@ order of how many blocks have them, rarest first.  A block that has enough of a
 template's n words has one of its rarest n - needed + 1, its prefix, so only
 blocks with a prefix word are looked up.  Blocks with too few words, and
 matches so far down either list that too few words are left, are passed over
-before the words in common are counted.
+before the words in common are counted.  In what is left, the words also have to
+stand about where the template has them, and those that tell its license from
+others right beside the same neighbours.
 """
 
 from __future__ import annotations
@@ -42,13 +44,15 @@ TEMPLATES = [
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 #: Share of a template's distinct words that a block has to have.
 MIN_CONTAINMENT = 0.85
+#: Words that a notice may have more or less than its template before or between the template's words.
+SLACK = 3
 #: Words of a window; each begins half a window after the one before.
 WINDOW_WORDS = 48
 #: Separators of words, before A-Z are lower-cased.
@@ -62,7 +66,7 @@ def spaced_words(text: Column) -> Column:
 
 
 def _template_words(text: str) -> list[str]:
-    return list(dict.fromkeys(re.findall(r"[a-z0-9]+", text.lower())))
+    return re.findall(r"[a-z0-9]+", text.lower())
 
 
 def _needed(n: int) -> int:
@@ -89,17 +93,35 @@ def phrase_columns(docs: DataFrame) -> DataFrame:
         F.greatest(*lasts).cast("long").alias("last_word"), F.array_compact(F.array(*labels)).alias("base"))
 
 
-def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``doc_id, words``: the words of each block that are in the vocabulary, in its order."""
+def _blocks(docs: DataFrame, vocabulary: list[str], least: int, wanted: list[str] | None = None) -> DataFrame:
+    """``doc_id, words, text``: each block's words in the vocabulary, in its order, and all words as they stand.
+
+    Only blocks with at least so many words of the vocabulary, and one of those wanted.
+    """
     words = F.split(F.lower(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _SEPARATORS, " "))), " ")
     step = WINDOW_WORDS // 2
 
     def windows(words: Column) -> Column:
         last = F.greatest(F.lit(0), F.ceil(F.size(words) / step).cast("int") - 2)
-        return F.transform(F.sequence(F.lit(0), last), lambda k: F.array_intersect(
-            F.array(*map(F.lit, vocabulary)), F.slice(words, k * step + 1, WINDOW_WORDS)))
+        found = F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(k.alias("k"), F.array_intersect(
+            F.array(*map(F.lit, vocabulary)), F.slice(words, k * step + 1, WINDOW_WORDS)).alias("words")))
+        found = F.filter(found, lambda block: F.size(block["words"]) >= least)
+        if wanted is not None:
+            found = F.filter(found, lambda block: F.arrays_overlap(block["words"], F.array(*map(F.lit, wanted))))
+        return F.transform(found, lambda block: F.struct(
+            block["words"].alias("words"), F.slice(words, block["k"] * step + 1, WINDOW_WORDS).alias("text")))
+
+    return docs.select("doc_id", F.explode(let(words, windows)).alias("block")).select("doc_id", "block.*")
+
 
-    return docs.select("doc_id", F.explode(let(words, windows)).alias("words"))
+def _words_in_place(text: Column, notice: Column) -> Column:
+    """The words of a notice that a text has about where they belong, if it begins where most of them are."""
+    def at(start: Column) -> Column:
+        found = F.filter(notice, lambda word, k: F.array_contains(
+            F.slice(text, F.greatest(F.lit(1), start + k + 1 - SLACK), F.greatest(
+                F.lit(0), F.least(start + k + 1, F.lit(SLACK + 1)) + SLACK)), word))
+        return F.struct(F.size(found).alias("n"), found.alias("found"))
+    return F.array_max(F.transform(F.sequence(F.lit(-SLACK), F.size(text)), at))["found"]
 
 
 def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -110,41 +132,48 @@ def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     another one has a larger containment and all the words found that tell the
     first apart.  Those are the words that only its label has, or else all.
     """
-    known = [(label, _template_words(text)) for label, text in templates or TEMPLATES]
+    notices = [(label, _template_words(text)) for label, text in templates or TEMPLATES]
+    known = [(label, list(dict.fromkeys(words))) for label, words in notices]
     vocabulary = sorted({word for _, words in known for word in words})
     least = min(_needed(len(words)) for _, words in known)
-    blocks = _blocks(docs, vocabulary).where(F.size("words") >= least)
+    blocks = _blocks(docs, vocabulary, least)
     frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     rarest = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
     rank = {word: k for k, word in enumerate(rarest)}
     index = []
-    for label, words in known:
+    for (label, words), (_, notice) in zip(known, notices):
         words = sorted(words, key=rank.__getitem__)
         others = {word for other, its_words in known if other != label for word in its_words}
-        telling = [word for word in words if word not in others] or words
+        telling = [word for word in words if word not in others]
+        pairs = [f" {a} {b} " for a, b in zip(notice, notice[1:]) if a in telling or b in telling]
         needed = _needed(len(words))
-        index += [(word, label, words, telling, place, needed)
+        index += [(word, label, words, telling or words, place, needed, notice, pairs)
                   for place, word in enumerate(words[:len(words) - needed + 1])]
     prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, label string, template array<string>, telling array<string>, place int, needed int")
-    prefix_words = F.array(*map(F.lit, sorted({word for word, *_ in index})))
-    ordered = _blocks(docs, rarest).where((F.size("words") >= least) & F.arrays_overlap("words", prefix_words))
+        index, "word string, label string, template array<string>, telling array<string>, place int, needed int, "
+               "notice array<string>, pairs array<string>")
+    ordered = _blocks(docs, rarest, least, sorted({word for word, *_ in index}))
     left_in_block = F.size("words") - F.col("block_place")
     left_in_template = F.size("template") - F.col("place")
     common = F.size(F.array_intersect("words", "template"))
-    told = F.array_intersect("words", "telling")
+    told = F.array_intersect("placed", "telling")
     stronger = F.exists("matches", lambda other: (other["containment"] > F.col("containment"))
                         & (F.size(F.array_except("told", other["template"])) == 0))
-    return (ordered.select("doc_id", "words", F.posexplode("words").alias("block_place", "word"))
+    spaced = F.concat(F.lit(" "), F.array_join("text", " "), F.lit(" "))
+    beside = F.size(F.filter("pairs", lambda pair: F.contains(spaced, pair)))
+    return (ordered.select("doc_id", "words", "text", F.posexplode("words").alias("block_place", "word"))
             .join(F.broadcast(prefixes), "word")  # a row for each prefix word of the given templates
             .where(F.size("words") >= F.col("needed"))
             .where(F.least(left_in_block, left_in_template) + F.least("place", "block_place") >= F.col("needed"))
             .withColumn("common", common).where("common >= needed")
-            .withColumn("containment", F.col("common") / F.size("template"))
+            .where((F.size("pairs") == 0) | (2 * beside > F.size("pairs")))
+            .withColumn("placed", _words_in_place(F.col("text"), F.col("notice")))
+            .withColumn("containment", F.size("placed") / F.size("notice"))
+            .where(F.col("containment") >= MIN_CONTAINMENT)
             .withColumn("told", told)
             .withColumn("matches", F.collect_set(F.struct("containment", "template"))
-                        .over(Window.partitionBy("doc_id", "words")))
+                        .over(Window.partitionBy("doc_id", "text")))
             .where(~stronger).select("doc_id", "label", "containment"))
 
 

@@ -21,8 +21,6 @@ from logtide.session import checkpointed
 #: Host, start of the path, verdict.  A rule holds for subdomains, too; the longest one wins.
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
          ("org", "/fr/", "allow")]
-#: Levels of the tree; deeper segments belong to the last one.
-LEVELS = 6
 #: A value is kept if at least this share of the host's pages has it at its place.
 COMMON_SHARE = 0.01
 #: Deviations by which a branch's share of blocked pages has to differ from its parent's.
@@ -52,7 +50,7 @@ def _by_rules(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
 
 
 def _segments(path: Column) -> Column:
-    return F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
+    return F.filter(F.split(path, "/"), lambda s: s != "")
 
 
 def _named(rule: Column) -> Column:
@@ -61,7 +59,7 @@ def _named(rule: Column) -> Column:
 
 
 def _shape(path: Column, named: Column) -> Column:
-    """The segments of a path, at most ``LEVELS``: those of its rule as named there, other numbers and ids as wildcards.
+    """The segments of a path: those of its rule as named there, other numbers and ids as wildcards.
 
     A rule may name only the start of a segment; a wildcard then follows it.
     """

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from logtide.llm import credentials, license_templates, quality_rules
+from logtide.llm import credentials, license_templates, quality_rules, url_templates
 
 TEXTS = [
     None, "", " \n\t ", "Cc-By cc by  CC/BY", "x general  public\nLicense y; All rights reserved. all rights reserved",
@@ -46,22 +46,52 @@ def test_base_phrases_match_a_word_by_word_search(docs):
     assert got == sorted(str((i, *expected(text))) for i, text in texts)
 
 
-def test_templates_match_all_pairs_of_lines_and_templates(docs):
-    def words(text):
-        return set(re.findall(r"[a-z0-9é]+", text.lower()))
-
-    found = {r.doc_id: set(r.labels.split(",")) for r in license_templates.license_scan(docs).collect()}
-    for k, text in enumerate(TEXTS[:8]):
-        labels = set()
-        for line in (text or "").split("\n"):
-            shares = {label: max(len(words(t) & words(line)) / len(words(t))
-                                 for name, t in license_templates.TEMPLATES if name == label)
-                      for label, _ in license_templates.TEMPLATES}
-            best = max(shares.values())
-            labels |= {label for label, share in shares.items()
-                       if share == best >= license_templates.MIN_CONTAINMENT}
-        assert labels <= found[k]
-    assert found[5] == {"mit"} and found[6] == {"apache-2.0"}
+def _labels(text):
+    """Labels of a short text by trying every notice at every place."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    notices = [(label, re.findall("[a-z0-9]+", t.lower())) for label, t in license_templates.TEMPLATES]
+    found = []
+    for label, notice in notices:
+        telling = set(notice) - {w for other, ws in notices if other != label for w in ws}
+        pairs = [p for p in zip(notice, notice[1:]) if telling & set(p)]
+        beside = sum(p in set(zip(words, words[1:])) for p in pairs)
+        slack = license_templates.SLACK
+        _, there = max((len(there), there) for at in range(-slack, len(words) + 1) for there in [
+            [w for k, w in enumerate(notice) if w in words[max(0, at + k - slack):max(0, at + k + slack + 1)]]])
+        placed = len(there)
+        if (not pairs or 2 * beside > len(pairs)) and placed >= license_templates.MIN_CONTAINMENT * len(notice) - 1e-9 \
+                and len(set(notice) & set(words)) >= license_templates.MIN_CONTAINMENT * len(set(notice)) - 1e-9:
+            found.append((placed / len(notice), label, set(notice), (telling or set(notice)) & set(there)))
+    kept = {label for share, label, _, told in found if not any(s > share and told <= other for s, _, other, _ in found)}
+    spaced = f" {' '.join(words)} "
+    return kept | {label for phrase, label in license_templates.PHRASES.items() if f" {phrase} " in spaced}
+
+
+# Made-up sentences about licenses, and all that they say.
+NOTICES = {
+    "Licensed under CC BY 4.0": "cc-by",
+    "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+    "distributed under the terms of the GNU General Public License": "gpl",
+    "This work is licensed under the GNU General Public License, version 2. See section 3": "gpl,gpl-2.0",
+    "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+    "The researchers at MIT released the results under a new license": "",
+    "The MIT group released the results under a license": "",
+    "This work is licensed under the GNU General Public License, version 3, parts under the Apache License, "
+    "Version 2.0, like all that is licensed under the Apache License, Version 2.0": "apache-2.0,gpl,gpl-3.0",
+    "Permission is granted to any person": "",
+    "Released under the MIT License.": "mit",
+    "All rights reserved.": "reserved",
+}
+
+
+def test_notices_have_exactly_their_labels(spark):
+    rows = list(enumerate([*NOTICES, *(t for _, t in license_templates.TEMPLATES), *TEXTS[:8]]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_templates.license_scan(docs).collect()}
+    for k, text in rows:
+        assert found[k] == ",".join(sorted(_labels(text))), text
+        assert found[k] == NOTICES.get(text, found[k]), text
+    assert found[len(NOTICES) + len(license_templates.TEMPLATES) + 7] == "reserved"
 
 
 def test_notices_are_found_across_line_breaks(spark):
@@ -196,3 +226,12 @@ def test_without_labels_or_documents_nothing_fails(spark):
     assert quality_rules.score_documents(none, quality_rules.fit_quality(none, labels)).count() == 0
     assert license_templates.license_scan(none).count() == 0
     assert credentials.secret_scan(none).count() == 0
+
+
+@pytest.mark.parametrize("above", ["", "/a/b/c/d/e/f", "/x" * 40])
+def test_blocked_folders_leave_their_neighbours_alone(spark, above):
+    rules = [("site.test", f"{above}/bad/", "block"), ("site.test", "/fine/", "allow")]
+    urls = [f"http://site.test{above}/{part}/p{k}" for part in ("bad", "good") for k in range(30)] + ["http://site.test/fine/x"] * 20
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.path: r.verdict for r in url_templates.url_verdicts(pages, rules).collect()}
+    assert all(v == ("block" if "/bad/" in path else "allow") for path, v in verdicts.items())
