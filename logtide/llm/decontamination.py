@@ -86,7 +86,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     anything in a null or empty text.  Documents without doc_id can't be named
     and are left out.  Items may repeat; each item_id is reported once a document.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return _passages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"),
+                     benchmark)
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The passages by ``doc_id`` of any type; rows that share one count as one document."""
     items = checkpointed(benchmark.select("item_id", shingle_hashes(F.coalesce("text", F.lit(""))).alias("item_hashes"))
                          .where(F.size("item_hashes") > 0).withColumn("item_fp", simhash(F.col("item_hashes"))))
 
@@ -116,6 +121,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no passage of an item."""
-    found = checkpointed(benchmark_passages(docs, benchmark).select("doc_id").distinct())
-    return docs.join(bounded_side(found), "doc_id", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, that hold no passage of an item.
+
+    Each row is judged by its own text, whatever its doc_id, and a null text stays.
+    """
+    text_id = F.md5(F.col("text").cast("binary"))
+    found = checkpointed(_passages(docs.select(text_id.alias("doc_id"), "text").where("text is not null"), benchmark)
+                         .select(F.col("doc_id").alias("found_id")).distinct())
+    return docs.join(bounded_side(found), F.coalesce(text_id, F.lit("")) == F.col("found_id"), "left_anti")

@@ -26,7 +26,7 @@ from logtide.llm.tables import slices, text_bytes
 from logtide.session import checkpointed, ship_package
 
 #: Labelled pages that the trees are fitted on, their number and their depth.
-EXAMPLE_PAGES, TREES, TREE_DEPTH = 600, 10, 5
+EXAMPLE_PAGES, TREES, TREE_DEPTH = 600, 16, 5
 
 
 @dataclass(frozen=True)

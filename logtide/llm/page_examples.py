@@ -52,12 +52,30 @@ def _beside(rng: Random, group: int) -> str:
     return _named(rng, group, _TAGS[group], inside)
 
 
+def _figures(rng: Random) -> str:
+    """A table, a picture with its caption, or a list of definitions, all part of the article."""
+    kind = rng.random()
+    if kind < 0.4:
+        cell = rng.choice([2, 8])
+        rows = ["".join(f"<{tag} data-main>{_words(rng, 1, cell)}</{tag}>" for _ in range(rng.randint(2, 5)))
+                for tag in ["th"] + ["td"] * rng.randint(1, 6)]
+        caption = f"<caption data-main>{_words(rng, 2, 12)}</caption>" if rng.random() < 0.4 else ""
+        return f"<table data-main>{caption}{''.join(f'<tr data-main>{row}</tr>' for row in rows)}</table>"
+    if kind < 0.7:
+        return f"<figure data-main><img src='x'><figcaption data-main>{_words(rng, 2, 25)}</figcaption></figure>"
+    terms = "".join(f"<dt data-main>{_words(rng, 1, 3)}</dt><dd data-main>{_words(rng, 2, 25)}</dd>"
+                    for _ in range(rng.randint(1, 5)))
+    return f"<dl data-main>{terms}</dl>"
+
+
 def _article(rng: Random) -> str:
     parts = [f"<h1 data-main>{_words(rng, 1, 12)}</h1>"] if rng.random() < 0.85 else []
     for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 14])):
         kind = rng.random()
-        if kind < 0.85:
+        if kind < 0.75:
             parts.append(f"<p data-main>{_words(rng, 1, rng.choice([4, 30, 120]))}</p>")
+        elif kind < 0.85:
+            parts.append(_figures(rng))
         elif kind < 0.9:
             parts.append(f"<h2 data-main>{_words(rng, 1, 6)}</h2>")
         elif kind < 0.95:

@@ -7,17 +7,17 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr output "
+             "picture q rp rt ruby s samp slot small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
+#: Elements whose content is never text of the page.  They don't end the block around them.
 SILENT = set("head script style template noscript svg math iframe object canvas audio video select textarea button".split())
 #: Elements that end when another one of the same group begins beside them.
 ENDED_BY_NEXT = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 
 TAG_GROUPS = [{"nav"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset"}, {"article", "main"},
-              set("h1 h2 h3 h4 h5 h6".split()), {"p", "blockquote", "pre", "#text"}, {"ul", "ol", "dl", "li"},
-              {"table", "tr", "td", "th"}]
+              set("h1 h2 h3 h4 h5 h6".split()), {"p", "blockquote", "pre", "#text"}, {"ul", "ol", "li"},
+              set("table thead tbody tfoot tr td th caption figure figcaption dl dt dd".split())]
 #: Words in class, id and role attributes that say what an element is for.
 TOKEN_GROUPS = [
     "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar tabs",
@@ -70,11 +70,13 @@ class PageTree(HTMLParser):
             return
         if tag == "body":
             self.silent, self.open = 0, self.open[:1]
+        if self.silent or tag in SILENT:
+            self.open.append((tag, self.open[-1][1]))
+            self.silent += tag in SILENT
+            return
         self.block = None
         self._end_implied(tag)
-        node = self._node(tag, self.open[-1][1], attributes)
-        self.open.append((tag, node))
-        self.silent += tag in SILENT
+        self.open.append((tag, self._node(tag, self.open[-1][1], attributes)))
 
     def _end_implied(self, tag: str) -> None:
         group = next((g for g in ENDED_BY_NEXT if tag in g), {"p"})
@@ -96,8 +98,10 @@ class PageTree(HTMLParser):
             return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
+                silent = self.silent
                 self._cut(k)
-                self.block, self.links = None, 0
+                if not silent:
+                    self.block, self.links = None, 0
                 return
 
     def handle_data(self, data: str) -> None:

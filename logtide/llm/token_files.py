@@ -38,7 +38,8 @@ _SPACE_RUN = re.compile(r"\s\s")
 class PieceEncoder:
     """Texts to little-endian 32-bit ids, the same as encoding each text as a whole.
 
-    Strings that look like the tokenizer's special tokens are ordinary text.
+    Text that spells a special token of the tokenizer gets its id, as it does in the tokenizers
+    library; it may end where a word does not, so such a text is encoded in one.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,7 +49,8 @@ class PieceEncoder:
 
         self.to_alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         """The ids of a space and the piece."""
@@ -58,7 +60,8 @@ class PieceEncoder:
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
+        split = [[text] if self.special.search(text) else _BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text)
+                 else text.split(" ") for text in texts]
         first = self._ids([pieces.pop(0) for pieces in split])
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()

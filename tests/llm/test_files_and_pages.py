@@ -29,11 +29,11 @@ def test_id_files_give_back_every_document(documents, repeat):
 
 def test_token_files_hold_what_whole_texts_encode_to(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", " ", "a  b", "It's. we'll, x.\n\n y \t z ", "é. Ünï 1. 2, <|endoftext|> #", "word " * 5000, " a b"]
+    texts = [None, "", " ", "a  b", "It's. we'll, x.\n\n y \t z ", "é. Ünï 1. 2, <|endoftext|> #", "word " * 5000, " a b",
+             "a <|endoftext|> b c<|endoftext|>", "<|endoftext|"]
     docs = spark.createDataFrame([(9 - k, t, 0) for k, t in enumerate(texts)] + [(None, "n", 0)],
                                  "doc_id long, text string, start int")
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     start, expected = 0, []
     for doc_id, text in [(None, "n"), *sorted((9 - k, t) for k, t in enumerate(texts))]:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -82,13 +82,24 @@ def test_main_text_of_held_out_layouts(spark):
 
     page = ("<body><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav><article><h1>A &amp; B</h1>"
             "<p>First\n  line, of <b>some</b> text.<p>Second, after it.</article><footer>&copy; us</footer>")
-    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<<p><script>x")],
+    rich = ("<body><div class=menu><a href=/a>Home</a> <a href=/b>News of the day</a></div><article><h1>Rivers</h1>"
+            "<p>The <svg><g><text>x</text></g></svg>longest<script>1 < 2</script> are <picture><img src=a></picture>in "
+            "<acronym>SA</acronym> and <noscript><p>no</p></noscript>Africa, by <data value=1>far</data> and <math><mi>n</mi></math>"
+            "wide.</p><table><caption>Lengths of rivers</caption><tr><th>River<th>Length, km</tr><tr><td>Amazon, in the south"
+            "<td>6400 or more</table><figure><img src=b><figcaption>The delta of the Nile, seen from above.</figcaption></figure>"
+            "<dl><dt>Delta<dd>Where a river splits before the sea.</dl><p>They all end in the sea, or nearly all of them.</p>"
+            "</article><footer>&copy; us</footer>")
+    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<<p><script>x"), (5, "u", rich)],
                                   "page_id long, url string, html string")
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_pages(pages, trees).collect()}
     text = "A & B\n\nFirst line, of some text.\n\nSecond, after it."
     assert got[1] == (text, len(text))
     assert got[2] == got[3] == ("", 0)
-    assert len(got) == 4
+    assert len(got) == 5
+    assert got[5][0].split("\n\n") == [
+        "Rivers", "The longest are in SA and Africa, by far and wide.", "Lengths of rivers", "River", "Length, km",
+        "Amazon, in the south", "6400 or more", "The delta of the Nile, seen from above.", "Delta",
+        "Where a river splits before the sea.", "They all end in the sea, or nearly all of them."]
 
 
 def test_rules_and_learned_templates(spark):
