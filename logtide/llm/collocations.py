@@ -34,8 +34,8 @@ PART_ROWS = 1 << 18
 COUNTED_WORDS = 3
 #: Bits of a set of frequent stretches.  Others that share a bit with one cost time, but change no count.
 SET_BITS = 26
-#: Bytes of text, and stretches, that a task adds up before it passes them on.
-BLOCK_BYTES, STRETCHES = 1 << 23, 1 << 22
+#: Bytes of text, stretches, and different suffixes that a task adds up before it passes them on.
+BLOCK_BYTES, STRETCHES, SUFFIXES = 1 << 23, 1 << 22, 1 << 19
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SEPARATORS,
                          b"abcdefghijklmnopqrstuvwxyz" + b"." * len(_SEPARATORS))
@@ -134,7 +134,14 @@ def _suffixes(texts: DataFrame, sets: list[np.ndarray], max_words: int) -> DataF
     """``lang, phrase, n``: how often each suffix occurs, cut off at ``max_words`` words or an infrequent stretch."""
     shared = texts.sparkSession.sparkContext.broadcast(sets)
 
+    def added_up(counts: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.binary()),
+                 pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, dict[bytes, int]] = {}
         for lang, words, places in _words_by_language(batches):
             frequent, _, _ = _stretches(_word_hashes(lang, words, places), shared.value)
             at = np.flatnonzero(frequent[1])
@@ -153,10 +160,14 @@ def _suffixes(texts: DataFrame, sets: list[np.ndarray], max_words: int) -> DataF
             suffix = suffix[np.argsort(mixed)]
             first = np.flatnonzero(np.append(True, (suffix[1:] != suffix[:-1]).any(axis=1))[:len(at)])
             text = words.to_pylist() + [b""]
-            phrases = [b" ".join([text[k] for k in row]).rstrip(b" ") for row in suffix[first].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(first), pa.string()), pa.array(phrases, pa.binary()),
-                 pa.array(np.diff(np.append(first, len(at))))], ["lang", "phrase", "n"])
+            found = counts.setdefault(lang, {})
+            for row, n in zip(suffix[first].tolist(), np.diff(np.append(first, len(at))).tolist()):
+                phrase = b" ".join([text[k] for k in row]).rstrip(b" ")
+                found[phrase] = found.get(phrase, 0) + n
+            if sum(map(len, counts.values())) > SUFFIXES:
+                yield from added_up(counts)
+                counts = {}
+        yield from added_up(counts)
 
     return texts.mapInArrow(run, "lang string, phrase binary, n long").groupBy(
         "lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
