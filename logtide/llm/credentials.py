@@ -40,29 +40,38 @@ REACH = 400
 KINDS = [*STRONG, *WEAK]
 
 
+def running_totals(sizes: Column) -> Column:
+    """The sum of an array of ints up to each place, in as many passes as its length has binary digits."""
+    def add(totals: Column, step: Column) -> Column:
+        return F.transform(totals, lambda total, k: total + F.when(k >= step, F.get(totals, k - step)).otherwise(0))
+
+    steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(sizes))) - 1), lambda k: F.pow(2, k).cast("int"))
+    return F.aggregate(steps, sizes, add)
+
+
 def pattern_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """``start, kind_no, end`` of each match in order, in code points, as an array.
 
     Matches don't overlap; one whose group is shorter than ``least`` is dropped
     after it has been passed over.
     """
-    fields = "array<struct<start:int,kind_no:int,end:int>>"
+    def lengths(strings: Column) -> Column:
+        return F.transform(strings, F.length)
 
     def located(matches: Column) -> Column:
-        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"),
-                             F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("counted"))
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(fields).alias("spans"))
-
-        def add(state: Column, part: Column) -> Column:
-            start = state["at"] + F.length(part["gap"])
-            end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"))
-            long_enough = F.coalesce(F.length(part["counted"]) >= least, F.lit(False))
-            return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], F.array(span)))
-                            .otherwise(state["spans"]).alias("spans"))
-
-        return F.when(F.size(matches) > 0, F.aggregate(parts, nothing, add)["spans"]).otherwise(
-            F.array().cast(fields))
+        counted = matches if not group else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+        parts = F.arrays_zip(lengths(gaps).alias("gap"), lengths(matches).alias("size"),
+                             lengths(counted).alias("counted"))
+        return F.when(F.size(matches) > 0, let(parts, placed)).otherwise(
+            F.array().cast("array<struct<start:int,kind_no:int,end:int>>"))
+
+    def placed(parts: Column) -> Column:
+        ends = running_totals(F.transform(parts, lambda p: p["gap"] + p["size"]))
+        spans = F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - p["size"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"),
+            (p["counted"] >= least).alias("counts")))
+        return F.transform(F.filter(spans, lambda s: s["counts"]), lambda s: s.dropFields("counts"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 

@@ -131,6 +131,14 @@ def test_secret_spans_match_python_regexes(docs):
     assert got == sorted((str(r.doc_id), expected(r.text)) for r in docs.collect())
 
 
+def test_places_of_many_matches_are_exact(spark):
+    # Made-up credentials between letters that take several bytes, some too short to count.
+    text = "".join(f"é token={'x' * (k % 11 + 1)} ü" for k in range(3000))
+    pattern, group, least = credentials.STRONG["assign"]
+    found = [f"assign:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    assert credentials.secret_scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().spans == ",".join(found)
+
+
 def test_weak_candidates_need_complementary_parts(docs):
     spans = {r.doc_id: r.spans for r in credentials.secret_scan(docs).where("doc_id > 9").collect()}
     assert spans[12] == "account:0:10,random:11:47"
