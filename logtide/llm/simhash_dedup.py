@@ -12,7 +12,11 @@ Groups of copies may be large, so members of one key are never paired with
 each other.  Equal texts count once.  Each member is first compared with one
 hub of its key, the fingerprint that most documents have; links to hubs join
 most of a group.  Only members of one key that are still in different groups
-are then compared.
+are then compared.  A key that many unlinked fingerprints share is split first,
+by a second ring whose segments each take every sixth bit: near copies agree on
+three of those, too.  The members of a split key get hubs of their own, and of
+its at most 18 bits that are left free no more than 2^13 fingerprints can all
+be apart, so that no family of similar texts is compared by the square of its size.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ SHINGLE_WORDS, HASH_SEED = 3, 42
 MAX_DISTANCE = 3
 #: First bit and width of the ring's segments.
 SEGMENTS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
+#: Members of one key from which on it is cheaper to file each under the 20 keys of the second ring than to compare all.
+CROWDED = 64
 #: Shingle hashes whose bits are summed at a time, to bound memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
 
@@ -107,25 +113,57 @@ def _near(a: Column, b: Column) -> Column:
     return reduce(Column.__or__, map(chain, range(n))) & (F.bit_count(xor) <= MAX_DISTANCE)
 
 
-def fingerprint_groups(prints: DataFrame) -> DataFrame:
-    """``fp, root`` for every fingerprint that has another one within the distance, directly or by a chain of links."""
-    distinct = prints.groupBy("fp").agg(F.count("*").alias("copies"))
-    keyed = distinct.select("fp", "copies", F.explode(_keys(F.col("fp"))).alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.max_by("fp", "copies").alias("hub"))
-            .where("members > 1").select("key", "hub"))
-    shared = checkpointed(keyed.join(hubs, "key").select("key", "fp", "hub"))
+def _split_keys(fp: Column) -> Column:
+    """A key for each three segments of the second ring: the fingerprint with all other bits cleared, and which ones."""
+    n = len(SEGMENTS)
+    keys = []
+    for number, chosen in enumerate(combinations(range(n), 3)):
+        mask = sum(1 << bit for bit in range(64) if bit % n in chosen)
+        keys.append(F.struct(F.lit(number).alias("ring"), fp.bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("bits")))
+    return F.array(*keys)
+
 
+def _joined_by_hubs(keyed: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Groups that links to the hub of each key make, and the members of keys that are still in several groups.
+
+    ``keyed`` has ``key, fp, copies``.  The groups are ``node, root`` and include
+    ``links`` (``fp, other``); the members are ``key, fp, copies, root, members``.
+    """
+    hubs = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.max_by("fp", F.struct("copies", "fp")).alias("hub"))
+            .where("members > 1").select("key", "hub"))
+    shared = checkpointed(keyed.join(hubs, "key").select("key", "fp", "copies", "hub"))
     to_hubs = shared.where(_near(F.col("fp"), F.col("hub"))).select("fp", F.col("hub").alias("other"))
-    groups = checkpointed(connected_components(to_hubs, "fp", "other"))
+    groups = checkpointed(connected_components(to_hubs if links is None else to_hubs.unionByName(links), "fp", "other"))
     member = (shared.join(groups, shared.fp == groups.node, "left")
-              .select("key", "fp", F.coalesce("root", "fp").alias("root")))
-    apart = member.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    member = checkpointed(member.join(apart.select("key"), "key", "left_semi"))
+              .select("key", "fp", "copies", F.coalesce("root", "fp").alias("root")))
+    apart = (member.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("members"))
+             .where("a < b").select("key", "members"))
+    return groups, checkpointed(member.join(apart, "key"))
+
+
+def _links_across(member: DataFrame) -> DataFrame:
+    """``fp, other``: roots of different groups that have near copies under one key."""
     left, right = member.alias("l"), member.alias("r")
-    across = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
-                        & _near(F.col("l.fp"), F.col("r.fp")))
-              .select(F.col("l.root").alias("fp"), F.col("r.root").alias("other")))
+    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
+                      & _near(F.col("l.fp"), F.col("r.fp")))
+            .select(F.col("l.root").alias("fp"), F.col("r.root").alias("other")))
+
+
+def fingerprint_groups(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """``fp, root`` for every fingerprint that has another one within the distance, directly or by a chain of links.
+
+    Keys with more than ``crowded`` members are split; the result is the same for any value.
+    """
+    distinct = prints.groupBy("fp").agg(F.count("*").alias("copies"))
+    groups, member = _joined_by_hubs(distinct.select("fp", "copies", F.explode(_keys(F.col("fp"))).alias("key")))
+    across = _links_across(member.where(F.col("members") <= crowded))
     links = groups.select(F.col("node").alias("fp"), F.col("root").alias("other")).unionByName(across)
+    many = member.where(F.col("members") > crowded)
+    if many.limit(1).count():
+        split = many.select("fp", "copies", F.explode(_split_keys(F.col("fp"))).alias("part"), "key").select(
+            "fp", "copies", F.struct("key", "part").alias("key"))
+        groups, member = _joined_by_hubs(split, links)
+        links = groups.select(F.col("node").alias("fp"), F.col("root").alias("other")).unionByName(_links_across(member))
     return connected_components(links, "fp", "other").withColumnsRenamed({"node": "fp"})
 
 
