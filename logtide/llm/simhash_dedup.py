@@ -12,11 +12,10 @@ Groups of copies may be large, so members of one key are never paired with
 each other.  Equal texts count once.  Each member is first compared with one
 hub of its key, the fingerprint that most documents have; links to hubs join
 most of a group.  Only members of one key that are still in different groups
-are then compared.  A key that many unlinked fingerprints share is split first,
-by a second ring whose segments each take every sixth bit: near copies agree on
-three of those, too.  The members of a split key get hubs of their own, and of
-its at most 18 bits that are left free no more than 2^13 fingerprints can all
-be apart, so that no family of similar texts is compared by the square of its size.
+are then compared.  Where many unlinked fingerprints share a key, they are filed
+anew by a second ring whose segments each take every sixth bit.  Near copies
+agree on three of those, too, but a family of similar texts that has one key in
+the first ring is spread over many in the second.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ SHINGLE_WORDS, HASH_SEED = 3, 42
 MAX_DISTANCE = 3
 #: First bit and width of the ring's segments.
 SEGMENTS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
-#: Members of one key from which on it is cheaper to file each under the 20 keys of the second ring than to compare all.
+#: Members of one key up to which comparing all is cheaper than filing each under the 20 keys of the second ring.
 CROWDED = 64
 #: Shingle hashes whose bits are summed at a time, to bound memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
@@ -97,18 +96,26 @@ def _keys(fp: Column) -> Column:
     return F.array(*keys)
 
 
+def _bits(mask: int) -> Column:
+    """64 bits as a signed long."""
+    return F.lit(mask - (mask >> 63 << 64))
+
+
 def _near(a: Column, b: Column) -> Column:
-    """Whether two fingerprints have a chain within budget, and then are within the distance."""
+    """Whether two fingerprints have a chain within budget, and then are within the distance.
+
+    Only lengths after which the budget rises are tested: a shorter chain with
+    the same budget can't have more differences.
+    """
     xor = a.bitwiseXOR(b)
     n = len(SEGMENTS)
-    differ = [F.bit_count(_segment(xor, k)) for k in range(n)]
+    masks = [(1 << width) - 1 << first for first, width in SEGMENTS]
+    budget = [length * MAX_DISTANCE // n for length in range(n + 1)]
 
     def chain(start: int) -> Column:
-        budget = F.lit(True)
-        for length in range(1, n):
-            spent = reduce(Column.__add__, (differ[(start + k) % n] for k in range(length)))
-            budget = budget & (spent <= length * MAX_DISTANCE // n)
-        return budget
+        return reduce(Column.__and__, (
+            F.bit_count(xor.bitwiseAND(_bits(sum(masks[(start + k) % n] for k in range(length))))) <= budget[length]
+            for length in range(1, n) if budget[length] < budget[length + 1]))
 
     return reduce(Column.__or__, map(chain, range(n))) & (F.bit_count(xor) <= MAX_DISTANCE)
 
@@ -119,7 +126,7 @@ def _split_keys(fp: Column) -> Column:
     keys = []
     for number, chosen in enumerate(combinations(range(n), 3)):
         mask = sum(1 << bit for bit in range(64) if bit % n in chosen)
-        keys.append(F.struct(F.lit(number).alias("ring"), fp.bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("bits")))
+        keys.append(F.struct(F.lit(number).alias("ring"), fp.bitwiseAND(_bits(mask)).alias("bits")))
     return F.array(*keys)
 
 
@@ -152,7 +159,7 @@ def _links_across(member: DataFrame) -> DataFrame:
 def fingerprint_groups(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """``fp, root`` for every fingerprint that has another one within the distance, directly or by a chain of links.
 
-    Keys with more than ``crowded`` members are split; the result is the same for any value.
+    Keys with more than ``crowded`` members are filed anew; the result is the same for any value.
     """
     distinct = prints.groupBy("fp").agg(F.count("*").alias("copies"))
     groups, member = _joined_by_hubs(distinct.select("fp", "copies", F.explode(_keys(F.col("fp"))).alias("key")))
@@ -160,8 +167,7 @@ def fingerprint_groups(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     links = groups.select(F.col("node").alias("fp"), F.col("root").alias("other")).unionByName(across)
     many = member.where(F.col("members") > crowded)
     if many.limit(1).count():
-        split = many.select("fp", "copies", F.explode(_split_keys(F.col("fp"))).alias("part"), "key").select(
-            "fp", "copies", F.struct("key", "part").alias("key"))
+        split = many.select("fp", "copies").distinct().select("fp", "copies", F.explode(_split_keys(F.col("fp"))).alias("key"))
         groups, member = _joined_by_hubs(split, links)
         links = groups.select(F.col("node").alias("fp"), F.col("root").alias("other")).unionByName(_links_across(member))
     return connected_components(links, "fp", "other").withColumnsRenamed({"node": "fp"})
