@@ -23,7 +23,7 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 STRONG = {
     "assign": (rf"(?:(?i:password|passwd|secret|token|api_?key){_ASSIGNED})([A-Za-z0-9+/_.=-]+)", 1, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),  # shorter runs are in most words
 }
 #: Kinds that are reported next to complementary parts.
 WEAK = {
