@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.llm.tables import shuffled_side
 from logtide.session import checkpointed
 
 
@@ -18,13 +19,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = both.groupBy("high").agg(F.min("low").alias("least"))
     least = least.select("high", F.least("high", "least").alias("least"))
-    return (both.join(least, "high").where(F.col("low") > F.col("high"))
+    return (both.join(shuffled_side(least), "high").where(F.col("low") > F.col("high"))
             .select(F.col("low").alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = (edges.join(least, "high").where(F.col("low") != F.col("least"))
+    moved = (edges.join(shuffled_side(least), "high").where(F.col("low") != F.col("least"))
              .select(F.col("low").alias("high"), F.col("least").alias("low")))
     return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components
-from logtide.llm.tables import slices, text_bytes
+from logtide.llm.tables import shuffled_side, slices, text_bytes
 from logtide.session import checkpointed, ship_package
 
 #: Words in a shingle, and the seed of its 64-bit hash.
@@ -138,20 +138,20 @@ def _joined_by_hubs(keyed: DataFrame, links: DataFrame | None = None) -> tuple[D
     """
     hubs = (keyed.groupBy("key").agg(F.count("*").alias("members"), F.max_by("fp", "copies").alias("hub"))
             .where("members > 1").select("key", "hub"))
-    shared = checkpointed(keyed.join(hubs, "key").select("key", "fp", "copies", "hub"))
+    shared = checkpointed(keyed.join(shuffled_side(hubs), "key").select("key", "fp", "copies", "hub"))
     to_hubs = shared.where(_near(F.col("fp"), F.col("hub"))).select("fp", F.col("hub").alias("other"))
     groups = checkpointed(connected_components(to_hubs if links is None else to_hubs.unionByName(links), "fp", "other"))
-    member = (shared.join(groups, shared.fp == groups.node, "left")
+    member = (shared.join(shuffled_side(groups), shared.fp == groups.node, "left")
               .select("key", "fp", "copies", F.coalesce("root", "fp").alias("root")))
     apart = (member.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("members"))
              .where("a < b").select("key", "members"))
-    return groups, checkpointed(member.join(apart, "key"))
+    return groups, checkpointed(member.join(shuffled_side(apart), "key"))
 
 
 def _links_across(member: DataFrame) -> DataFrame:
     """``fp, other``: roots of different groups that have near copies under one key."""
     left, right = member.alias("l"), member.alias("r")
-    return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
+    return (left.join(shuffled_side(right), (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
                       & _near(F.col("l.fp"), F.col("r.fp")))
             .select(F.col("l.root").alias("fp"), F.col("r.root").alias("other")))
 
@@ -178,10 +178,10 @@ def _grouped_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
     prints = checkpointed(fingerprints(docs, shingle_words))
     groups = fingerprint_groups(prints)
     rooted = (prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-              .join(groups, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root")))
+              .join(shuffled_side(groups), "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root")))
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = rooted.join(names, "root").select("fp", "root", "component_id")
-    return prints.join(by_print, "fp").select("doc_id", "fp", "root", "component_id")
+    by_print = rooted.join(shuffled_side(names), "root").select("fp", "root", "component_id")
+    return prints.join(shuffled_side(by_print), "fp").select("doc_id", "fp", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -209,17 +209,17 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS)
     repeated = checkpointed(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
                             .select("doc_id"))
     if not repeated.limit(1).count():
-        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+        return docs.join(shuffled_side(dropped), "doc_id", "left_anti").select(*docs.columns)
 
     @F.pandas_udf("long")
     def print_of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
 
-    once = docs.join(dropped.unionByName(repeated), "doc_id", "left_anti").select(*docs.columns)
-    first = (found.join(repeated, "doc_id", "left_semi").where("doc_id = component_id")
+    once = docs.join(shuffled_side(dropped.unionByName(repeated)), "doc_id", "left_anti").select(*docs.columns)
+    first = (found.join(shuffled_side(repeated), "doc_id", "left_semi").where("doc_id = component_id")
              .select(F.col("doc_id").alias("id"), F.col("fp").alias("print"), "root").distinct())
-    rows = (docs.join(repeated, "doc_id", "left_semi")
+    rows = (docs.join(shuffled_side(repeated), "doc_id", "left_semi")
             .select(F.struct(*docs.columns).alias("row"), print_of(text_bytes()).alias("print")))
-    several = (rows.join(first, (F.col("row.doc_id") == F.col("id")) & (rows["print"] == first["print"]))
+    several = (rows.join(shuffled_side(first), (F.col("row.doc_id") == F.col("id")) & (rows["print"] == first["print"]))
                .dropDuplicates(["root"]).select("row.*"))
     return once.unionByName(several)
