@@ -11,7 +11,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,13 +43,16 @@ def _contents(table: DataFrame, partitions: list[str]) -> DataFrame:
 
 @contextmanager
 def _whole_files(spark: SparkSession, size: int) -> Iterator[None]:
-    """Scans don't split files of up to ``size`` bytes meanwhile."""
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    """Scans give each file of up to ``size`` bytes a task of its own meanwhile."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
     try:
+        for name in names:
+            spark.conf.set(name, str(size))
         yield
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def compact_table(spark: SparkSession, path: str, schema: StructType | str, partitions: list[str],
@@ -65,7 +68,9 @@ def compact_table(spark: SparkSession, path: str, schema: StructType | str, part
     target = target_mb << 20
     before = checkpointed(data_files(spark, path))
     planned = checkpointed(before.withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target)))
-                           .where(F.col("files") > F.col("wanted")).select("folder", "wanted"))
+                           .where(F.col("files") > F.col("wanted"))
+                           .select("folder", "wanted", (F.sum("wanted").over(Window.orderBy("folder")) - F.col("wanted"))
+                                   .alias("first_file")))
     total = planned.agg(F.sum("wanted")).first()[0]
 
     def table() -> DataFrame:
@@ -76,9 +81,10 @@ def compact_table(spark: SparkSession, path: str, schema: StructType | str, part
         # A row for each partition to merge: far fewer than files, let alone rows.
         scattered = (table().select("*", _folder(F.col("_metadata.file_path")).alias("folder"))
                      .join(F.broadcast(planned), "folder")
-                     .withColumn("file", F.pmod(F.xxhash64(*columns[:1]), F.col("wanted"))))
+                     .withColumn("file", F.col("first_file") + F.pmod(F.xxhash64(*columns[:1]), F.col("wanted"))))
         copy = f"{shared_dir(spark, 'compaction')}/table"
-        (scattered.repartition(int(total), "folder", "file").select(*columns)
+        # Rows are sorted by partition before they are written, so a task gets those of one file alone.
+        (scattered.repartitionById(int(total), F.col("file").cast("int")).select(*columns)
          .write.partitionBy(*partitions).parquet(copy))
         merged = spark.read.schema(schema).parquet(copy)
         old = _contents(scattered.select(*columns), partitions)

@@ -40,6 +40,14 @@ def test_merged_table_keeps_its_rows_and_a_second_run_changes_no_file(spark):
     assert {(r.files_before, r.files_after) for r in again} == {(1, 1)} and files() == before
 
 
+def test_each_merged_file_is_put_in_place_by_a_task_of_its_own(spark):
+    path = f"{shared_dir(spark, 'test')}/logs"
+    _fragmented(spark, path)
+    files = len(spark.read.parquet(path).inputFiles())
+    with compaction._whole_files(spark, 1 << 20):
+        assert spark.read.parquet(path).rdd.getNumPartitions() == files > 20
+
+
 def test_a_copy_that_differs_replaces_nothing(spark, monkeypatch):
     path = f"{shared_dir(spark, 'test')}/logs"
     table = _fragmented(spark, path)
