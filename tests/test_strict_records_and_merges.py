@@ -42,6 +42,15 @@ def test_only_whole_json_objects_are_records(spark):
     assert {r.reason for r in strict} == {"corrupt_record"} and len(strict) == 1 + len(bad)
 
 
+def test_a_filter_does_not_parse_records_again(spark):
+    files = landed(spark, {"a.ndjson": GOOD.encode()}).select(
+        "path", F.lit("ndjson").alias("format"), F.lit(dt.date(2024, 11, 5)).alias("event_date"), "content")
+    records = normalize.normalized_records(files, strict=True)
+    for rows in (normalize.kept_logs(records), normalize.rejected_rows(records), normalize.schema_drift(files)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType(StructType(") == 1
+
+
 def test_times_and_keys_are_read_to_their_end(spark):
     row = spark.createDataFrame([("2024-11-05T00:00:00Z\n", "a%2Fb%zz+c%")], "t string, k string").select(
         parse_event_time(F.col("t")), parse_error_time(F.col("t")), url_decode_key(F.col("k"))).first()
