@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def test_phrases_match_a_count_of_all(spark, part_rows, top):
     assert max(r[1] for r in got) <= top
 
 
+def test_longer_phrases_are_sought_only_between_frequent_ones():
+    vocabulary = pa.table({"lang": ["en", "en"], "word": pa.array([b"a", b"b"])})
+    words, places = pa.array([b"a", b"b", b"."]), np.array([0, 1, 0, 1, 2, 0])
+    a_b, b_a = 1, 2
+    for shorter, expected in (([], [a_b, b_a, a_b, -1, -1]), ([[a_b]], [-1] * 4), ([[a_b, b_a]], [0, 3, -1, -1])):
+        got = c._numbers("en", words, places, vocabulary, [np.array(numbers) for numbers in shorter])
+        assert got.tolist() == expected
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**12 + 39, 3 * 10**12 + 7, 2 * 10**12 + 9, 10**15 + 3
     words = spark.createDataFrame([("en", "x", left), ("en", "y", right), ("en", "", n)], "lang string, phrase string, n long")
