@@ -4,16 +4,16 @@ Documents are dealt out by ranges of doc_id.  Every task encodes its range and
 writes one file of packed ids; a small table names the files in order.  Reading
 them back gives each document's ids and its place in the whole sequence.
 
-Byte-level BPE never merges across a single space between two other
-characters, so each piece between such spaces is encoded once and remembered.
+Byte-level BPE never merges text with the white space after it, nor a letter or digit
+with the mark after it.  Texts are cut there, and each piece is encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,20 +23,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.llm import id_files, shared_files
-from logtide.llm.tables import slices, text_bytes
+from logtide.llm.tables import text_blocks, text_bytes
 from logtide.session import checkpointed, shared_dir, ship_package
 
 #: Id that ends each document.
 END_ID = 2
-#: Pieces of text that a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: White space that may belong to one token as a whole.
-_SPACE_RUN = re.compile(r"\s\s")
+#: Bytes of text that are encoded at once.
+BLOCK_BYTES = 8_000_000
+#: Characters in the pieces of text that a Python worker remembers before it starts afresh.
+REMEMBERED_CHARACTERS = 10_000_000
+#: New words that the tokenizer gets as one text; it is slower with each alone and with very many.
+JOINED_WORDS = 30
+_SPACED_WORD = re.compile(r"[ \n]\S+")
+_OTHER, _SPACE, _WORD, _MARK = range(4)
+
+
+def character_kinds() -> np.ndarray:
+    """The kind of each character by code point; the last entry is for all beyond."""
+    kinds = {"Z": _SPACE, "L": _WORD, "N": _WORD, "P": _MARK, "S": _MARK}
+    table = np.array([kinds.get(unicodedata.category(chr(point))[0], _OTHER) for point in range(0x10001)], np.uint8)
+    table[[ord(space) for space in "\t\n\v\f\r\x85"]] = _SPACE
+    table[-1] = _OTHER
+    return table
 
 
 class PieceEncoder:
-    """Texts to little-endian 32-bit ids, the same as encoding each text as a whole.
+    """Texts to 32-bit ids, the same as encoding each text as a whole.
 
     Text that spells a special token of the tokenizer gets its id, as it does in the tokenizers
     library; it may end where a word does not, so such a text is encoded in one.
@@ -45,50 +57,74 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.to_alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.model = self.tokenizer.model
+        self.plain = Tokenizer(self.tokenizer.model)  # without special tokens
+        self.plain.pre_tokenizer = self.tokenizer.pre_tokenizer
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        """Whether a token begins with a space or line break, which byte-level BPE spells so."""
+        self.begins_spaced[[number for token, number in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
+        self.kinds = character_kinds()
         self.known: dict[str, bytes] = {}
-        """The ids of a space and the piece."""
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[text] if self.special.search(text) else _BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text)
-                 else text.split(" ") for text in texts]
-        first = self._ids([pieces.pop(0) for pieces in split])
-        if len(self.known) > REMEMBERED_PIECES:
+        self.known_characters = 0
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        whole = {k: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+                 for k, text in enumerate(texts) if self.special.search(text)}
+        pieces, ends = self._cut(["" if k in whole else text for k, text in enumerate(texts)])
+        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        _, offsets, data = ids.buffers()
+        ends = (np.frombuffer(offsets, np.int64)[ends] // 4).tolist() if len(ids) else [0] * len(ends)
+        numbers = np.frombuffer(data or b"", "<u4")
+        return [whole[k] if k in whole else numbers[start:end] for k, (start, end) in enumerate(zip(ends, ends[1:]))]
+
+    def _cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts, and how many there are before each text and in all."""
+        text = "".join(texts)
+        kinds = self.kinds.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+        before, here = kinds[:-1], kinds[1:]
+        starts = np.zeros(len(text) + 1, bool)
+        starts[1:-1] = (here == _SPACE) & (before != _SPACE) | (here == _MARK) & (before == _WORD)
+        bounds = np.cumsum([0, *map(len, texts)])
+        starts[bounds] = True
+        data = text.encode()
+        in_bytes = np.zeros(len(data) + 1, bool)
+        in_bytes[:-1][np.frombuffer(data, np.int8) >= -64] = starts[:-1]  # other bytes continue a character
+        in_bytes[-1] = True
+        offsets = np.flatnonzero(in_bytes).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return pieces.dictionary_encode(), np.searchsorted(np.flatnonzero(starts), bounds)
+
+    def _ids(self, pieces: list[str]) -> pa.Array:
+        """The ids of each of these distinct pieces as bytes."""
+        if self.known_characters > REMEMBERED_CHARACTERS:
             self.known.clear()
-        self._learn([piece for piece in set().union(*split) if piece not in self.known])
-        return [start + b"".join(map(self.known.__getitem__, pieces))
-                for start, pieces in zip(first, split, strict=True)]
+            self.known_characters = 0
+        found = list(map(self.known.get, pieces))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        self._learn([pieces[k] for k in new])
+        for k in new:
+            found[k] = self.known[pieces[k]]
+        return pa.array(found, pa.large_binary())
 
     def _learn(self, new: list[str]) -> None:
-        """Encode new pieces.
-
-        A piece of letters is one word to the tokenizer and goes straight to its
-        model; one that ends in a mark after letters has its word's ids and the
-        mark's.
-        """
-        marked = [piece for piece in new if piece[-1:] in (".", ",") and piece[:-1].isalpha()]
-        plain = {piece[:-1] for piece in marked if piece[:-1] not in self.known}.union(new).difference(marked)
-        words = [piece for piece in plain if piece.isalpha()]
+        """Encode new pieces, words after a space or line break many at once."""
+        words, others = [], []
+        for piece in new:
+            (words if _SPACED_WORD.fullmatch(piece) else others).append(piece)
+        joined = ["".join(words[k:k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)]
+        encoded = [np.array(found.ids, "<u4")
+                   for found in self.plain.encode_batch_fast(joined + others, add_special_tokens=False)]
+        self.known.update(zip(others, [ids.tobytes() for ids in encoded[len(joined):]], strict=True))
         if words:
-            newline = self.to_alphabet("\n")[0][0]
-            spelled = self.to_alphabet("\n".join([" " + word for word in words]))[0][0].split(newline)
-            for word, letters in zip(words, spelled, strict=True):
-                self.known[word] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-        others = list(plain.difference(words))
-        self.known.update(zip(others, self._ids([" " + piece for piece in others]), strict=True))
-        marks = dict(zip(".,", self._ids([".", ","]), strict=True))
-        for piece in marked:
-            self.known[piece] = self.known[piece[:-1]] + marks[piece[-1]]
+            ids = np.concatenate(encoded[:len(joined)])
+            data, starts = ids.tobytes(), (4 * np.flatnonzero(self.begins_spaced[ids])).tolist()
+            self.known.update(zip(words, [data[start:end] for start, end in zip(starts, [*starts[1:], len(data)])],
+                                  strict=True))
+        self.known_characters += sum(map(len, new))
 
 
 @lru_cache(maxsize=1)
@@ -106,19 +142,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     be on every executor.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_file)
         first: list[int | None] = []
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
-            for batch in slices(batches):
+            for batch in text_blocks(batches, BLOCK_BYTES):
                 encoded = encoder.encode([text.as_py().decode("utf-8", "replace") for text in batch.column(1)])
                 for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
                     if not first:
                         first.append(doc_id)
-                    yield doc_id, np.frombuffer(ids + end, "<u4")
+                    yield doc_id, np.concatenate((ids, end))
 
         uri, out = shared_files.create(folder, ".ids")
         with out:

@@ -44,6 +44,27 @@ def test_token_files_hold_what_whole_texts_encode_to(spark):
     assert token_files.token_file_digest(docs.limit(0), file).count() == 0
 
 
+def test_pieces_of_text_encode_as_the_whole_text_does():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(file), token_files.PieceEncoder(file)
+    parts = [*" \n\t\r.,'#-1a\xa0\u3000\x1c\x85\u0301é中，😀𠀀", "word", " The", "'ll", "   ", "<|endoftext|>"]
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=20).map("".join), max_size=6))
+    def check(texts):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [
+            tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    check()
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [f"w{chr(97 + k)}" for k in range(20)]
+    encoder.encode([f"It {a}.\n{b}{mark} so" for a in words for b in words for mark in (",", "!!", "###")])
+    assert len(encoder.known) < 3 * len(words)
+
+
 def test_archives_give_back_every_page(spark):
     html = [None, "", "<p>é</p>", "<p>é</p>", "long " * 90_000, "\r\n\r\nx", "<p>é</p>"]
     pages = spark.createDataFrame([(k, None if k % 2 else f"http://a/é {k}\r\n", h, 0) for k, h in enumerate(html)],
