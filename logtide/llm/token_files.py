@@ -29,9 +29,9 @@ from logtide.session import checkpointed, shared_dir, ship_package
 #: Id that ends each document.
 END_ID = 2
 #: Bytes of text that are encoded at once.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 #: Characters in the pieces of text that a Python worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 10_000_000
+REMEMBERED_CHARACTERS = 4_000_000
 #: New words that the tokenizer gets as one text; it is slower with each alone and with very many.
 JOINED_WORDS = 30
 _SPACED_WORD = re.compile(r"[ \n]\S+")
