compact_log_table: read only partitions that need merging, and count rows once

Symptom: Merging small files read the whole table three times, also the partitions that were compact already, and the last of these reads only counted rows again.
Evidence: Over 2.25 million log rows the run read 13,500,797 rows. The scan that checks the old rows took 17.3 CPU seconds and the same check of the merged copy 6.5, as every row's partition was worked out from its file path.
Fix: File listings now give partition values, so a filter on them leaves out compact partitions before any file is opened, and the join to the merge plan needs no paths. The report takes row counts of merged partitions from the comparison. An empty table returns early.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 1026 s, shuffle 3.98 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4534 -> 3302 s, shuffle 24.23 -> 24.23 GB, spill 0.00 -> 0.00 GB, read 33.07 -> 33.07 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1097 -> 990 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -11,25 +11,24 @@ from __future__ import annotations
 from contextlib import contextmanager
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtide.session import checkpointed, shared_dir
 
 TARGET_MB = 128
+_LISTED = StructType().add("path", "string").add("modificationTime", "timestamp").add("length", "long").add("content", "binary")
 
 
-def _folder(path: Column) -> Column:
-    """The partition folder of a data file, such as ``log_type=access/year=2024``."""
-    return F.array_join(F.filter(F.split(path, "/"), lambda part: F.contains(part, F.lit("="))), "/")
+def data_files(spark: SparkSession, path: str, partitions: StructType = StructType()) -> DataFrame:
+    """The partition columns, ``files`` and ``bytes`` of each partition, from the listing of files alone.
 
-
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """``folder, files, bytes`` of each partition, from the listing of files alone."""
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
-    return listed.groupBy(_folder(F.col("path")).alias("folder")).agg(
+    Types of partition columns that ``partitions`` doesn't declare are inferred.
+    """
+    listed = (spark.read.format("binaryFile").schema(StructType([*_LISTED, *partitions]))
+              .option("pathGlobFilter", "*.parquet").load(path))
+    return listed.groupBy(*(c for c in listed.columns if c not in _LISTED.names)).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
@@ -66,36 +65,47 @@ def compact_table(spark: SparkSession, path: str, schema: StructType | str, part
     and leaves the table as it is, if the copy differs from the original.
     """
     target = target_mb << 20
-    before = checkpointed(data_files(spark, path))
-    planned = checkpointed(before.withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target)))
-                           .where(F.col("files") > F.col("wanted"))
-                           .select("folder", "wanted", (F.sum("wanted").over(Window.orderBy("folder")) - F.col("wanted"))
-                                   .alias("first_file")))
-    total = planned.agg(F.sum("wanted")).first()[0]
 
     def table() -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
-    if total:
-        columns = table().columns
+    def files() -> DataFrame:
+        return data_files(spark, path, table().select(*partitions).schema)
+
+    counted = ["records", "files_before", "files_after"]
+    if table().isEmpty():
+        return table().select(*partitions, *(F.lit(0).cast("long").alias(c) for c in counted))
+    before = checkpointed(files())
+    planned = checkpointed(before.withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target)))
+                           .where(F.col("files") > F.col("wanted"))
+                           .select(*partitions, "wanted", (F.sum("wanted").over(Window.orderBy(*partitions))
+                                                           - F.col("wanted")).alias("first_file")))
+    # As it names partition columns alone, Spark applies this filter to folders, not to rows.
+    partition = F.to_json(F.struct(*partitions))
+    merging = planned.select(partition.alias("partition"), "wanted").collect()
+    to_merge = partition.isin([row.partition for row in merging])
+    records = table().where(~to_merge).groupBy(*partitions).agg(F.count("*").alias("records"))
+    if merging:
+        fragmented = table().where(to_merge)
+        columns = fragmented.columns
         # A row for each partition to merge: far fewer than files, let alone rows.
-        scattered = (table().select("*", _folder(F.col("_metadata.file_path")).alias("folder"))
-                     .join(F.broadcast(planned), "folder")
-                     .withColumn("file", F.col("first_file") + F.pmod(F.xxhash64(*columns[:1]), F.col("wanted"))))
+        scattered = (fragmented.join(F.broadcast(planned), [fragmented[c].eqNullSafe(planned[c]) for c in partitions])
+                     .select(fragmented["*"], (F.col("first_file") + F.pmod(F.xxhash64(fragmented[columns[0]]), F.col("wanted")))
+                             .alias("file")))
         copy = f"{shared_dir(spark, 'compaction')}/table"
         # Rows are sorted by partition before they are written, so a task gets those of one file alone.
-        (scattered.repartitionById(int(total), F.col("file").cast("int")).select(*columns)
+        (scattered.repartitionById(sum(row.wanted for row in merging), F.col("file").cast("int")).select(*columns)
          .write.partitionBy(*partitions).parquet(copy))
         merged = spark.read.schema(schema).parquet(copy)
-        old = _contents(scattered.select(*columns), partitions)
+        old = checkpointed(_contents(fragmented, partitions))
         changed = old.exceptAll(_contents(merged, partitions)).count()
         if changed:
             raise RuntimeError(f"{changed} partitions of the merged copy {copy} differ from {path}")
         with _whole_files(spark, 2 * target):
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*partitions).parquet(path))
-    records = (table().select(*partitions, _folder(F.col("_metadata.file_path")).alias("folder"))
-               .groupBy(*partitions, "folder").agg(F.count("*").alias("records")))
-    return (records.join(before.select("folder", F.col("files").alias("files_before")), "folder")
-            .join(data_files(spark, path).select("folder", F.col("files").alias("files_after")), "folder")
-            .select(*partitions, "records", "files_before", "files_after"))
+        records = records.unionByName(old.drop("checksum"))
+    counts = (records.unionByName(before.select(*partitions, F.col("files").alias("files_before")), allowMissingColumns=True)
+              .unionByName(files().select(*partitions, F.col("files").alias("files_after")), allowMissingColumns=True))
+    return (counts.groupBy(*partitions).agg(*(F.max(c).alias(c) for c in counted))
+            .where(F.col("records").isNotNull()))

@@ -40,6 +40,24 @@ def test_merged_table_keeps_its_rows_and_a_second_run_changes_no_file(spark):
     assert {(r.files_before, r.files_after) for r in again} == {(1, 1)} and files() == before
 
 
+def test_merging_reads_fragmented_partitions_alone_whatever_their_values(spark):
+    path = f"{shared_dir(spark, 'test')}/logs"
+    table = spark.createDataFrame([(k, None if k % 2 else "a: b/c", k % 3 or None) for k in range(60)], "n int, kind string, day int")
+    table.repartition(4).write.partitionBy("kind", "day").parquet(path)
+    # Text where the table has a number: reading this single file as declared would fail.
+    single = spark.createDataFrame([("x", "single", 1)] * 3, "n string, kind string, day int").coalesce(1)
+    single.write.mode("append").partitionBy("kind", "day").parquet(path)
+    report = compaction.compact_table(spark, path, table.schema, ["kind", "day"]).collect()
+    assert {(r.kind, r.day, r.records, r.files_before > 1, r.files_after) for r in report} == {
+        ("single", 1, 3, False, 1), *((kind, day, 10, True, 1) for kind in (None, "a: b/c") for day in (None, 1, 2))}
+    merged = spark.read.schema(table.schema).parquet(path).where("kind IS NULL OR kind != 'single'")
+    assert normalized(merged.collect()) == normalized(table.collect())
+
+
+def test_an_empty_table_has_nothing_to_merge(spark):
+    assert compaction.compact_table(spark, shared_dir(spark, "test"), "n int, day int", ["day"]).collect() == []
+
+
 def test_each_merged_file_is_put_in_place_by_a_task_of_its_own(spark):
     path = f"{shared_dir(spark, 'test')}/logs"
     _fragmented(spark, path)
