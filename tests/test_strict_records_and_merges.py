@@ -103,3 +103,22 @@ def test_merge_replaces_landed_days_and_leaves_other_files(spark, tmp_path):
     assert files(4) == before[4] and files(6) == before[6] and not files(5) & before[5]
     counts = {r.activity_date: r.total_requests for r in spark.read.parquet(gold).collect()}
     assert counts == {"2024-11-04": 1, "2024-11-05": 2, "2024-11-06": 1}
+
+
+def test_new_days_are_computed_once_and_stored_ones_lose_partitions_without_rows(spark, tmp_path):
+    path, computed = str(tmp_path / "logs"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def rows(*kinds):
+        table = spark.createDataFrame([(k, kind, 2024, 11, 5) for kind in kinds for k in range(3)],
+                                      "n long, log_type string, year int, month int, day int")
+        return table.mapInArrow(counted, table.schema)
+
+    tables.write_logs(spark, rows("access", "error"), path, [(2024, 11, 5)])
+    assert computed.value == 6
+    tables.write_logs(spark, rows("access"), path, [(2024, 11, 5)])
+    assert [r.log_type for r in spark.read.parquet(path).collect()] == ["access"] * 3
