compact_log_table: refuse to merge folders that the merged copy wouldn't replace

Symptom: A table with folders such as day=05 had its rows doubled by a merge, as Spark writes day=5 beside them. Looking for an empty table read rows of every task.
Evidence: 40 rows in four files under day=05 became 80. Over 2.25 million log rows the run read 11,689,025 rows, about 438,000 of them only to see whether the table is empty.
Fix: The folders of the old partitions and of the merged copy have to agree before anything is replaced; otherwise an error leaves the table as it is. One row is fetched to find an empty table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1263 -> 1026 s, shuffle 3.98 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4534 -> 3302 s, shuffle 24.23 -> 24.23 GB, spill 0.00 -> 0.00 GB, read 33.07 -> 33.07 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1097 -> 990 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.51 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -22,14 +22,16 @@ _LISTED = StructType().add("path", "string").add("modificationTime", "timestamp"
 
 
 def data_files(spark: SparkSession, path: str, partitions: StructType = StructType()) -> DataFrame:
-    """The partition columns, ``files`` and ``bytes`` of each partition, from the listing of files alone.
+    """The partition columns, ``files``, ``bytes`` and ``folders`` of each partition, from the listing of files alone.
 
     Types of partition columns that ``partitions`` doesn't declare are inferred.
     """
     listed = (spark.read.format("binaryFile").schema(StructType([*_LISTED, *partitions]))
               .option("pathGlobFilter", "*.parquet").load(path))
-    return listed.groupBy(*(c for c in listed.columns if c not in _LISTED.names)).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    keys = [c for c in listed.columns if c not in _LISTED.names]
+    folder = F.slice(F.split("path", "/"), -1 - len(keys), len(keys))
+    return listed.groupBy(*keys).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"),
+                                     F.collect_set(folder).alias("folders"))
 
 
 def _contents(table: DataFrame, partitions: list[str]) -> DataFrame:
@@ -62,23 +64,24 @@ def compact_table(spark: SparkSession, path: str, schema: StructType | str, part
     ``schema`` is the table's declared one, so that columns which some files lack
     survive.  A partition whose files together are smaller than ``target_mb`` ends up
     with one; a larger one is spread evenly over as many as it needs.  Raises an error,
-    and leaves the table as it is, if the copy differs from the original.
+    and leaves the table as it is, if the copy differs from the original, or if Spark
+    names its folders differently (``day=5`` for ``day=05``) and so wouldn't replace them.
     """
     target = target_mb << 20
 
     def table() -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
-    def files() -> DataFrame:
-        return data_files(spark, path, table().select(*partitions).schema)
+    def files(stored: str = path) -> DataFrame:
+        return data_files(spark, stored, table().select(*partitions).schema)
 
     counted = ["records", "files_before", "files_after"]
-    if table().isEmpty():
+    if table().select(*partitions).first() is None:
         return table().select(*partitions, *(F.lit(0).cast("long").alias(c) for c in counted))
     before = checkpointed(files())
     planned = checkpointed(before.withColumn("wanted", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target)))
                            .where(F.col("files") > F.col("wanted"))
-                           .select(*partitions, "wanted", (F.sum("wanted").over(Window.orderBy(*partitions))
+                           .select(*partitions, "folders", "wanted", (F.sum("wanted").over(Window.orderBy(*partitions))
                                                            - F.col("wanted")).alias("first_file")))
     # As it names partition columns alone, Spark applies this filter to folders, not to rows.
     partition = F.to_json(F.struct(*partitions))
@@ -101,6 +104,9 @@ def compact_table(spark: SparkSession, path: str, schema: StructType | str, part
         changed = old.exceptAll(_contents(merged, partitions)).count()
         if changed:
             raise RuntimeError(f"{changed} partitions of the merged copy {copy} differ from {path}")
+        renamed = planned.select(*partitions, "folders").exceptAll(files(copy).select(*partitions, "folders")).count()
+        if renamed:
+            raise RuntimeError(f"{renamed} partitions of {path} are in folders that the merged copy {copy} wouldn't replace")
         with _whole_files(spark, 2 * target):
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*partitions).parquet(path))

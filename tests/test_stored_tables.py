@@ -54,6 +54,17 @@ def test_merging_reads_fragmented_partitions_alone_whatever_their_values(spark):
     assert normalized(merged.collect()) == normalized(table.collect())
 
 
+@pytest.mark.parametrize("days", [["05"], ["05", "5"]])
+def test_folders_that_a_merge_would_not_replace_are_left_alone(spark, days):
+    path = f"{shared_dir(spark, 'test')}/logs"
+    for day in days:
+        rows = spark.range(40).select(F.col("id").alias("n"), F.lit(day).alias("day"))
+        rows.repartition(3 - len(days)).write.mode("append").partitionBy("day").parquet(path)
+    with pytest.raises(RuntimeError, match="wouldn't replace"):
+        compaction.compact_table(spark, path, "n long, day int", ["day"])
+    assert spark.read.parquet(path).count() == 40 * len(days)
+
+
 def test_an_empty_table_has_nothing_to_merge(spark):
     assert compaction.compact_table(spark, shared_dir(spark, "test"), "n int, day int", ["day"]).collect() == []
 
